@@ -242,12 +242,29 @@ def _record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, st
         spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(wh.progress)
 
 
+# Rows per output file when a batch of months is written; about 100 MB of Parquet.
+ROWS_PER_FILE = 2_000_000
+
+
+def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
+    """Spread each month over ``ceil(rows / ROWS_PER_FILE)`` tasks before a partitioned write.
+
+    Without this, every task writes a small file into every month it meets;
+    with a single task per month, a large month would land on one executor.
+    The row counts come from the drop plan, so no extra pass is needed.
+    """
+    largest = max((r["kept_rows"] for r in batch), default=0)
+    spread = max(1, -(-largest // ROWS_PER_FILE))
+    salt = F.pmod(F.xxhash64("pickup_datetime", "dropoff_datetime", "total_amount", "pu_location_id"), F.lit(spread))
+    return df.repartition(len(batch) * spread, "year", "month", salt)
+
+
 def _load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
     """Clean a batch of drops into processed partitions, then reload those months."""
     ids = spark.createDataFrame([(r["drop_id"],) for r in batch], "drop_id long")
     drops = src.trip_drops.join(ids, "drop_id", "left_semi")
     empty = [parse_month(r["data_month"]) for r in batch if r["kept_rows"] == 0]
-    replace_months(cleaned_drops(src, drops), wh.processed, empty_months=empty)
+    replace_months(_month_files(cleaned_drops(src, drops), batch), wh.processed, empty_months=empty)
     months = sorted({parse_month(r["data_month"]) for r in batch})
     dirs = [month_dir(wh.processed, y, m) for y, m in months]
     processed = spark.read.option("basePath", wh.processed).option("pathGlobFilter", "*.parquet").parquet(*dirs)
