@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import analytics, approx, audits, graph, loading, ml, models, quality, reports
+from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, quality, reports
 from tripflow.plans import runs
 from tripflow.schema import LOADED_COLUMNS
 from tripflow.session import new_run_dir
@@ -294,3 +294,8 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write every rejected raw row, tagged with its first failed rule, to the quarantine table."""
     src, raw = _raw(spark, root)
     return runs.write_quarantine(raw, _warehouse(spark, "quarantine"))
+
+
+zone_demand_clusters = _fact_report(demand.zone_demand_clusters)
+zone_demand_forecast = _fact_report(demand.zone_demand_forecast)
+trip_anomaly_scores = _fact_report(demand.trip_anomaly_scores)
