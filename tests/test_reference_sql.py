@@ -70,6 +70,8 @@ CASES = {
     "passenger_mix_by_month": (jobs.passenger_mix_by_month, q(analytics.PASSENGER_MIX_BY_MONTH_SQL)),
     "cross_month_trips": (jobs.cross_month_trips, q(analytics.CROSS_MONTH_TRIPS_SQL)),
     "approx_top_zone_pairs": (jobs.approx_top_zone_pairs, q(approx.TOP_ZONE_PAIRS_SQL)),
+    "clean_trips": (jobs.clean_trips, q(audits.CLEAN_TRIPS_SQL)),
+    "revision_impact_by_month": (jobs.revision_impact_by_month, q(audits.REVISION_IMPACT_SQL)),
 }
 
 SCALES = ["sf0.001", "odd"]

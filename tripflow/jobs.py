@@ -299,3 +299,15 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 zone_demand_clusters = _fact_report(demand.zone_demand_clusters)
 zone_demand_forecast = _fact_report(demand.zone_demand_forecast)
 trip_anomaly_scores = _fact_report(demand.trip_anomaly_scores)
+
+
+def clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows of every landed drop (superseded ones too), each with its drop id."""
+    src = read_sources(spark, root)
+    return loading.cleaned_drops(src, src.trip_drops, extra=("drop_id",))
+
+
+def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """For each republished drop: cleaned rows and revenue against the drop it supersedes."""
+    src = read_sources(spark, root)
+    return audits.revision_impact(loading.cleaned_drops(src, src.trip_drops, extra=("drop_id",)), src.trip_drops)

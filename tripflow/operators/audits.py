@@ -356,6 +356,44 @@ def conform_legacy(legacy_conformed: DataFrame, drops: DataFrame) -> DataFrame:
     return legacy_conformed.join(cat, "drop_id", "left").select(*PUBLISHER_COLUMNS, "drop_id", "data_month")
 
 
+def revision_impact(cleaned: DataFrame, drops: DataFrame) -> DataFrame:
+    """For each republished drop: cleaned rows and revenue against the drop it supersedes.
+
+    Revenue sums cents exactly (decimal) so deltas carry no rounding noise.
+    """
+    w = Window.partitionBy("data_month").orderBy("landed_at", "drop_id")
+    pairs = (
+        drops.select("drop_id", "data_month", "landed_at")
+        .withColumn("previous_drop_id", F.lag("drop_id").over(w))
+        .where(F.col("previous_drop_id").isNotNull())
+        .select("drop_id", "previous_drop_id", "data_month")
+    )
+    per_drop = cleaned.groupBy("drop_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue")
+    )
+    prev = per_drop.select(
+        F.col("drop_id").alias("previous_drop_id"),
+        F.col("rows").alias("previous_rows"),
+        F.col("revenue").alias("previous_revenue"),
+    )
+    out = broadcast_checked(pairs).join(per_drop, "drop_id", "left").join(prev, "previous_drop_id", "left")
+    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    prev_rows = F.coalesce("previous_rows", F.lit(0)).cast("bigint")
+    revenue = F.coalesce("revenue", F.lit(0)).cast("double")
+    prev_revenue = F.coalesce("previous_revenue", F.lit(0)).cast("double")
+    return out.select(
+        "drop_id",
+        "previous_drop_id",
+        "data_month",
+        rows.alias("clean_rows"),
+        prev_rows.alias("previous_clean_rows"),
+        (rows - prev_rows).alias("rows_change"),
+        revenue.alias("clean_revenue"),
+        prev_revenue.alias("previous_clean_revenue"),
+        (F.coalesce("revenue", F.lit(0)) - F.coalesce("previous_revenue", F.lit(0))).cast("double").alias("revenue_change"),
+    )
+
+
 # Reference SQL (DuckDB) for the audits, as SELECTs over the model CTEs of
 # ``tripflow.operators.loading.TRIP_MODEL_CTES_SQL``.
 _PUB = ", ".join(PUBLISHER_COLUMNS)
@@ -501,3 +539,21 @@ FROM yellow_raw_legacy l LEFT JOIN trip_drops d ON l.drop_id = d.drop_id
 """
 
 ZONE_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
+
+CLEAN_TRIPS_SQL = "SELECT * EXCLUDE (data_month) FROM cleaned"
+
+REVISION_IMPACT_SQL = """
+SELECT p.drop_id, p.previous_drop_id, p.data_month,
+       coalesce(a.n, 0) AS clean_rows, coalesce(b.n, 0) AS previous_clean_rows,
+       coalesce(a.n, 0) - coalesce(b.n, 0) AS rows_change,
+       CAST(coalesce(a.rev, 0) AS DOUBLE) AS clean_revenue, CAST(coalesce(b.rev, 0) AS DOUBLE) AS previous_clean_revenue,
+       CAST(coalesce(a.rev, 0) - coalesce(b.rev, 0) AS DOUBLE) AS revenue_change
+FROM (SELECT drop_id, data_month,
+             lag(drop_id) OVER (PARTITION BY data_month ORDER BY landed_at, drop_id) AS previous_drop_id
+      FROM drops) p
+LEFT JOIN (SELECT drop_id, count(*) AS n, sum(CAST(total_amount AS DECIMAL(18, 2))) AS rev FROM cleaned GROUP BY 1) a
+  ON a.drop_id = p.drop_id
+LEFT JOIN (SELECT drop_id, count(*) AS n, sum(CAST(total_amount AS DECIMAL(18, 2))) AS rev FROM cleaned GROUP BY 1) b
+  ON b.drop_id = p.previous_drop_id
+WHERE p.previous_drop_id IS NOT NULL
+"""
