@@ -50,7 +50,7 @@ def agg_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The ten declared checks on staging, fact and summary (reported, not raised)."""
     _, staged, fct, summary = _models(read_sources(spark, root))
-    return quality.run_checks(staged, fct, summary)
+    return quality.run_checks(staged, None, summary)
 
 
 def report_trips_per_month(spark: SparkSession, root: str) -> DataFrame:

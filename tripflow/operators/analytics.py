@@ -195,32 +195,34 @@ def duration_percentiles_by_borough(fct: DataFrame) -> DataFrame:
 
 
 def median_tip_pct_by_zone(fct: DataFrame) -> DataFrame:
-    """Exact median tip percentage per pickup zone (mean of the two middle values when even)."""
-    rows = fct.where(F.col("pu_location_id").isNotNull())
-    trips = rows.groupBy("pu_location_id").agg(_count())
-    counts = rows.where(F.col("tip_pct").isNotNull()).groupBy("pu_location_id", "tip_pct").agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy("pu_location_id").orderBy("tip_pct").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Exact median tip percentage per pickup zone (mean of the two middle values when even).
+
+    One aggregation counts trips per (zone, tip percentage), NULL included;
+    running sums over those counts locate the middle values, so a hot zone
+    costs one row per distinct percentage.
+    """
+    counts = (
+        fct.where(F.col("pu_location_id").isNotNull())
+        .groupBy("pu_location_id", "tip_pct")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    valued = F.when(F.col("tip_pct").isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    zone = Window.partitionBy("pu_location_id")
+    run = zone.orderBy(F.col("tip_pct").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumns(
-        {"_cum": F.sum("_c").over(run), "_m": F.sum("_c").over(Window.partitionBy("pu_location_id"))}
+        {"_cum": F.sum(valued).over(run), "_m": F.sum(valued).over(zone), "_n": F.sum("_c").over(zone)}
     )
     lo_pos = F.floor((F.col("_m") + 1) / 2)
     hi_pos = F.floor(F.col("_m") / 2) + 1
+    has_value = F.col("tip_pct").isNotNull()
     med = counts.groupBy("pu_location_id").agg(
-        F.max("_m").alias("tipped_values"),
-        F.min(F.when(F.col("_cum") >= lo_pos, F.col("tip_pct"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_pos, F.col("tip_pct"))).alias("_hi"),
-        F.max(F.col("_m") % 2).alias("_odd"),
-    )
-    med = med.withColumn(
-        "median_tip_pct", F.when(F.col("_odd") == 1, F.col("_lo")).otherwise((F.col("_lo") + F.col("_hi")) / 2)
-    )
-    out = trips.join(med, "pu_location_id", "left")
-    return out.select(
-        "pu_location_id",
-        "trips",
-        F.coalesce("tipped_values", F.lit(0)).cast("bigint").alias("tipped_values"),
-        "median_tip_pct",
+        F.max("_n").cast("bigint").alias("trips"),
+        F.max("_m").cast("bigint").alias("tipped_values"),
+        F.min(F.when(has_value & (F.col("_cum") >= lo_pos), F.col("tip_pct"))).alias("_lo"),
+        F.min(F.when(has_value & (F.col("_cum") >= hi_pos), F.col("tip_pct"))).alias("_hi"),
     )
+    median = F.when(F.col("tipped_values") % 2 == 1, F.col("_lo")).otherwise((F.col("_lo") + F.col("_hi")) / 2)
+    return med.select("pu_location_id", "trips", "tipped_values", median.alias("median_tip_pct"))
 
 
 def revenue_pareto_zones(fct: DataFrame) -> DataFrame:

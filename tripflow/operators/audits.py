@@ -56,16 +56,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def rejection_reasons(raw: DataFrame) -> DataFrame:
-    """Removed rows per drop and first failing rule, with their share of the drop's rows."""
-    judged = judged_records(raw)
-    per_reason = (
-        judged.where(F.col("reject_reason").isNotNull())
-        .groupBy("drop_id", "data_month", "reject_reason")
-        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    """Removed rows per drop and first failing rule, with their share of the drop's rows.
+
+    One aggregation counts rows per drop and reason (kept rows under a NULL
+    reason); the drop totals are a window over those few rows.
+    """
+    per_reason = judged_records(raw).groupBy("drop_id", "data_month", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected_rows")
     )
-    totals = judged.groupBy("drop_id").agg(F.count(F.lit(1)).alias("_raw"))
-    return per_reason.join(totals, "drop_id").select(
-        "drop_id", "data_month", "reject_reason", "rejected_rows", (F.col("rejected_rows") / F.col("_raw")).alias("share")
+    total = F.sum("rejected_rows").over(Window.partitionBy("drop_id"))
+    return (
+        per_reason.withColumn("share", F.col("rejected_rows") / total)
+        .where(F.col("reject_reason").isNotNull())
+        .select("drop_id", "data_month", "reject_reason", "rejected_rows", "share")
     )
 
 
@@ -94,24 +97,27 @@ VOID_MATCH_KEYS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
 def void_pairs(raw: DataFrame) -> DataFrame:
     """Per drop with rows: voids (negative fare and total), how many match an original, and their revenue.
 
-    Originals are reduced to distinct match keys first, so a void joins at most
-    one key row and large groups of identical originals cost one row each.
+    Voids are about one percent of rows, so originals are first narrowed to
+    those sharing a void's match keys (a semi-join the optimizer can serve
+    with a runtime filter), then reduced to distinct keys; a void then joins
+    at most one key row, and large groups of identical originals cost one row.
     """
     keys = ["drop_id", *VOID_MATCH_KEYS, "fare_amount", "total_amount"]
+    voids = raw.where((F.col("fare_amount") < 0) & (F.col("total_amount") < 0)).select(
+        "drop_id",
+        *VOID_MATCH_KEYS,
+        (-F.col("fare_amount")).alias("fare_amount"),
+        (-F.col("total_amount")).alias("total_amount"),
+    )
     originals = (
         raw.where(F.col("fare_amount") > 0)
         .where(F.col("total_amount").isNotNull())
         .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in VOID_MATCH_KEYS]))
         .select(*keys)
+        .join(voids.select(*keys), keys, "left_semi")
         .distinct()
         .withColumn("_matched", F.lit(True))
     )
-    voids = raw.where((F.col("fare_amount") < 0) & (F.col("total_amount") < 0)).select(
-        "drop_id",
-        *VOID_MATCH_KEYS,
-        (-F.col("fare_amount")).alias("fare_amount"),
-        (-F.col("total_amount")).alias("total_amount"),
-    )
     matched = voids.join(originals, keys, "left")
     per_drop = matched.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("void_rows"),

@@ -90,17 +90,30 @@ def is_kept(year, month) -> Column:
     return reject_reason(year, month).isNull()
 
 
+def keep_predicate(year, month) -> Column:
+    """All six plausibility rules as one predicate (the conjunction of the filters above)."""
+    present = None
+    for c in REQUIRED_COLUMNS:
+        present = _present(c) if present is None else present & _present(c)
+    return (
+        present
+        & (F.col("fare_amount") >= 0)
+        & (F.col("total_amount") >= 0)
+        & F.col("trip_distance").between(0, 500)
+        & (F.col("passenger_count") > 0)
+        & in_month("tpep_pickup_datetime", year, month)
+    )
+
+
 def clean_records(raw: DataFrame, year, month) -> DataFrame:
     """Apply the six plausibility rules to publisher-layout rows; columns unchanged.
 
     ``year``/``month`` are the month the drop covers, as ints for one month or
-    as column names when one plan cleans drops of many months.
+    as column names when one plan cleans drops of many months. The rules form
+    one predicate, so the plan is analysed once and Parquet still receives
+    every pushable conjunct.
     """
-    df = require(raw)
-    df = non_negative(df)
-    df = within(df)
-    df = positive(df)
-    return pickup_in_month(df, year, month)
+    return raw.where(keep_predicate(year, month))
 
 
 def clean_month(raw: DataFrame, year, month, extra: Sequence[str] = ()) -> DataFrame:

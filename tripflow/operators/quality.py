@@ -51,32 +51,51 @@ def accepted_values(df: DataFrame, model: str, col: str, values: Sequence[str])
     return _rows(df, model, [(col, "accepted_values", cond)]).select(*CHECK_COLUMNS)
 
 
-def run_checks(staged: DataFrame, fact_trips: DataFrame, summary: DataFrame) -> DataFrame:
-    """The ten declared checks, one row each, in declaration order."""
-    stg = _rows(
-        staged,
-        "stg_yellow_trips",
-        [
-            ("pickup_datetime", "not_null", F.col("pickup_datetime").isNull()),
-            ("dropoff_datetime", "not_null", F.col("dropoff_datetime").isNull()),
-            ("trip_distance", "not_null", F.col("trip_distance").isNull()),
-            ("fare_amount", "not_null", F.col("fare_amount").isNull()),
-            (
-                "payment_type_desc",
-                "accepted_values",
-                F.col("payment_type_desc").isNotNull() & ~F.col("payment_type_desc").isin(ACCEPTED_PAYMENT_LABELS),
-            ),
-        ],
-    ).withColumn("_table", F.lit(0))
-    fct = _rows(
-        fact_trips,
-        "fct_trips",
-        [(c, "not_null", F.col(c).isNull()) for c in ("pickup_datetime", "trip_distance", "total_amount")],
-    ).withColumn("_table", F.lit(1))
-    agg = _rows(
-        summary, "agg_trips_monthly", [(c, "not_null", F.col(c).isNull()) for c in ("trip_month", "trip_count")]
-    ).withColumn("_table", F.lit(2))
-    out = stg.unionByName(fct).unionByName(agg)
+STAGING_CHECKS = [
+    ("pickup_datetime", "not_null"),
+    ("dropoff_datetime", "not_null"),
+    ("trip_distance", "not_null"),
+    ("fare_amount", "not_null"),
+    ("payment_type_desc", "accepted_values"),
+]
+FACT_CHECKS = [("pickup_datetime", "not_null"), ("trip_distance", "not_null"), ("total_amount", "not_null")]
+SUMMARY_CHECKS = [("trip_month", "not_null"), ("trip_count", "not_null")]
+
+
+def _condition(col: str, check: str) -> Column:
+    if check == "accepted_values":
+        return F.col(col).isNotNull() & ~F.col(col).isin(ACCEPTED_PAYMENT_LABELS)
+    return F.col(col).isNull()
+
+
+def run_checks(staged: DataFrame, fact_trips: DataFrame | None, summary: DataFrame) -> DataFrame:
+    """The ten declared checks, one row each, in declaration order.
+
+    Pass ``fact_trips=None`` when the fact table is the staging rows projected
+    (as built by :func:`tripflow.operators.models.fact`): the staging and fact
+    checks then share one pass over the staging rows.
+    """
+    stg_checks = [(c, k, _condition(c, k)) for c, k in STAGING_CHECKS]
+    fct_checks = [(c, k, _condition(c, k)) for c, k in FACT_CHECKS]
+    if fact_trips is None:
+        both = _rows(staged, "", stg_checks + fct_checks)
+        models = F.when(F.col("ordinal") < len(stg_checks), F.lit("stg_yellow_trips")).otherwise(F.lit("fct_trips"))
+        first = both.withColumns(
+            {
+                "model": models,
+                "_table": F.when(F.col("ordinal") < len(stg_checks), F.lit(0)).otherwise(F.lit(1)),
+            }
+        )
+    else:
+        first = (
+            _rows(staged, "stg_yellow_trips", stg_checks)
+            .withColumn("_table", F.lit(0))
+            .unionByName(_rows(fact_trips, "fct_trips", fct_checks).withColumn("_table", F.lit(1)))
+        )
+    agg = _rows(summary, "agg_trips_monthly", [(c, k, _condition(c, k)) for c, k in SUMMARY_CHECKS]).withColumn(
+        "_table", F.lit(2)
+    )
+    out = first.unionByName(agg)
     return out.orderBy("_table", "ordinal").select(*CHECK_COLUMNS)
 
 

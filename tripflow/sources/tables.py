@@ -46,9 +46,13 @@ def read_sources(spark: SparkSession, root: str) -> TripSources:
     )
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger inputs keep a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast only after counting the rows; larger inputs keep a shuffle join.
+
+    ``bound`` is a cheaper frame known to have at least as many rows as ``df``
+    (for example the table ``df`` filters); counting it proves the same bound.
+    """
+    return F.broadcast(df) if (df if bound is None else bound).count() <= max_rows else df
 
 
 def conform(df: DataFrame, schema: T.StructType = PUBLISHER_SCHEMA, keep: tuple[str, ...] = ("drop_id",)) -> DataFrame:
@@ -92,7 +96,7 @@ def raw_records(src: TripSources, drops: DataFrame | None = None) -> DataFrame:
     small (one row per landed file) and is broadcast after a size check.
     """
     cat = drop_catalog(src.trip_drops if drops is None else drops)
-    cat = broadcast_checked(cat.select("drop_id", "data_month", "layout", "drop_year", "drop_month"))
+    cat = broadcast_checked(cat.select("drop_id", "data_month", "layout", "drop_year", "drop_month"), bound=src.trip_drops)
     parts = []
     for layout, table in (("current", src.yellow_raw), ("legacy", src.yellow_raw_legacy)):
         side = cat.where(F.col("layout") == layout).drop("layout")
