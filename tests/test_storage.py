@@ -95,6 +95,14 @@ def test_year_end_delete_keeps_next_january(spark):
     assert [(r["year"], r["month"]) for r in storage.read_table(spark, root).collect()] == [(2024, 1)]
 
 
+def test_delete_month_empties_only_that_month(spark):
+    root = tempfile.mkdtemp(prefix="delete-")
+    df = spark.createDataFrame([(2023, 12, 1), (2024, 1, 2), (2024, 1, 3)], "year int, month int, v int")
+    storage.replace_months(df, root)
+    storage.delete_month(spark, root, "2024-01")
+    assert [(r["year"], r["month"], r["v"]) for r in storage.read_table(spark, root).collect()] == [(2023, 12, 1)]
+
+
 def test_partition_read_ignores_stray_files(spark):
     root = tempfile.mkdtemp(prefix="stray-")
     df = spark.createDataFrame([(2024, 3, 1), (2024, 3, 2)], "year int, month int, v int")

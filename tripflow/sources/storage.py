@@ -103,6 +103,17 @@ def replace_month(df: DataFrame, root: str, ym: str) -> int:
     return written
 
 
+def delete_month(spark: SparkSession, root: str, ym: str) -> None:
+    """Remove every row of one month from a partitioned table; the month stays, empty.
+
+    Rows of the following January are untouched at a year end, and a NULL
+    pickup (which has no partition month) can never be in the month.
+    """
+    y, m = parse_month(ym)
+    table = read_table(spark, root)
+    clear_months(spark, root, [(y, m)], table)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` as a view that is recomputed on every read."""
     df.createOrReplaceTempView(name)
