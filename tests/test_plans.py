@@ -50,7 +50,7 @@ def test_no_python_evaluation_in_reports(spark):
     # The static plan shows code-generated stages; the adaptive one only after it has run.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for fn in (jobs.agg_trips_monthly, jobs.report_busiest_zones, jobs.duration_percentiles_by_borough,
+        for fn in (jobs.summary_rows, jobs.report_busiest_zones, jobs.duration_percentiles_by_borough,
                    jobs.drop_revision_diff, jobs.fare_anomalies_by_route):
             text = plan_text(fn(spark, root))
             assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, fn.__name__
@@ -60,6 +60,6 @@ def test_no_python_evaluation_in_reports(spark):
 
 
 def test_summary_aggregates_partially_before_shuffle(spark):
-    text = plan_text(jobs.agg_trips_monthly(spark, data_root("sf0.001")))
+    text = plan_text(jobs.summary_rows(spark, data_root("sf0.001")))
     assert text.count("HashAggregate") >= 2
     assert "partial_" in text

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, quality, reports
 from tripflow.plans import runs
-from tripflow.schema import LOADED_COLUMNS
+from tripflow.schema import LOADED_COLUMNS, SUMMARY_KEYS
 from tripflow.session import new_run_dir
-from tripflow.sources.storage import read_partition
+from tripflow.sources.storage import publish_table, publish_view, read_partition
 from tripflow.sources.tables import TripSources, conform, drop_row_counts, raw_records, read_sources
 
 
@@ -32,21 +32,35 @@ def loaded_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Staging: plausible loaded trips with labels, zone names and trip month."""
+    """Staging, published as a view recomputed on every read."""
     src = read_sources(spark, root)
-    return models.stage(loading.loaded_trips(src), src.taxi_zones)
+    return publish_view(models.stage(loading.loaded_trips(src), src.taxi_zones), "stg_yellow_trips")
 
 
-def fct_trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact table over all loaded months."""
+def fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows over all loaded months, as a lazy plan (what the reports read)."""
     return loading.fact_trips(read_sources(spark, root))
 
 
-def agg_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly summary by month, vendor, payment type and pickup borough."""
+def summary_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly summary rows, as a lazy plan."""
     return _models(read_sources(spark, root))[3]
 
 
+def fct_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the fact table (in a new warehouse folder) and return it read back."""
+    wh = _warehouse(spark, "fct")
+    publish_table(fact_rows(spark, root), wh.fct, "fct_trips")
+    return spark.read.parquet(wh.fct)
+
+
+def agg_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the monthly summary table and return it read back, sorted on its keys."""
+    wh = _warehouse(spark, "summary")
+    publish_table(summary_rows(spark, root), wh.agg, "agg_trips_monthly")
+    return reports.ordered(spark.read.parquet(wh.agg), list(SUMMARY_KEYS))
+
+
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The ten declared checks on staging, fact and summary (reported, not raised)."""
     _, staged, fct, summary = _models(read_sources(spark, root))
@@ -60,27 +74,27 @@ def report_trips_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def report_revenue_by_payment(spark: SparkSession, root: str) -> DataFrame:
     """Summary rows of month, payment type, revenue, fare and tip rate."""
-    return reports.revenue_by_payment(agg_trips_monthly(spark, root))
+    return reports.revenue_by_payment(summary_rows(spark, root))
 
 
 def report_busiest_zones(spark: SparkSession, root: str) -> DataFrame:
     """The twenty busiest pickup zones with average fare."""
-    return reports.busiest_zones(fct_trips(spark, root))
+    return reports.busiest_zones(fact_rows(spark, root))
 
 
 def report_vendor_tips(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor, unweighted mean of summary tip rates and summed revenue."""
-    return reports.vendor_tips(agg_trips_monthly(spark, root))
+    return reports.vendor_tips(summary_rows(spark, root))
 
 
 def report_zone_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most common directed zone-name pairs with average total."""
-    return reports.zone_pairs(fct_trips(spark, root))
+    return reports.zone_pairs(fact_rows(spark, root))
 
 
 def report_borough_fares(spark: SparkSession, root: str) -> DataFrame:
     """Trips, average fare and tip rate per pickup borough, busiest first."""
-    return reports.borough_fares(fct_trips(spark, root))
+    return reports.borough_fares(fact_rows(spark, root))
 
 
 # ------------------------------------------------------------ drop audits
@@ -173,7 +187,7 @@ def store_and_forward_rate_by_vendor(spark: SparkSession, root: str) -> DataFram
 
 def _fact_report(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return fn(fct_trips(spark, root))
+        return fn(fact_rows(spark, root))
 
     run.__doc__ = fn.__doc__
     run.__name__ = fn.__name__
@@ -223,7 +237,7 @@ def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
 def _model_job(spec, name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         path = new_run_dir(spark, f"model-{name}")
-        return ml.train_and_evaluate(fct_trips(spark, root), spec, model_path=path)
+        return ml.train_and_evaluate(fact_rows(spark, root), spec, model_path=path)
 
     run.__name__ = name
     run.__doc__ = f"Train the {spec.label} model on early months, save it, report held-out RMSE per month."

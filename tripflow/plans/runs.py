@@ -38,6 +38,7 @@ from tripflow.schema import (
     ZONE_COLUMNS,
 )
 from tripflow.sources.storage import (
+    clear_months,
     month_dir,
     publish_table,
     publish_view,
@@ -46,7 +47,7 @@ from tripflow.sources.storage import (
     replace_month,
     replace_months,
 )
-from tripflow.sources.tables import TripSources, conform, raw_records
+from tripflow.sources.tables import TripSources, conform, drop_row_counts, raw_records
 
 log = logging.getLogger(__name__)
 
@@ -196,12 +197,12 @@ PROGRESS_SCHEMA = T.StructType(
 def drop_plan(src: TripSources, landed_after=None, landed_until=None) -> list[Row]:
     """Landed drops in landing order with row counts and whether a later drop supersedes them.
 
-    One aggregation over the raw tables gives rows and kept rows per drop; the
-    result has one row per landed drop, so it is collected to plan the run.
-    Only drops landed up to ``landed_until`` are known to the plan, and only
-    those landed after ``landed_after`` are returned.
+    One aggregation over the raw tables' ``drop_id`` column gives rows per
+    drop; the result has one row per landed drop, so it is collected to plan
+    the run. Only drops landed up to ``landed_until`` are known to the plan,
+    and only those landed after ``landed_after`` are returned.
     """
-    counts = audits.drop_counts(raw_records(src))
+    counts = drop_row_counts(src)
     drops = src.trip_drops.select("drop_id", "data_month", "landed_at", "layout").join(counts, "drop_id", "left")
     drops = drops.select(
         "drop_id",
@@ -209,7 +210,6 @@ def drop_plan(src: TripSources, landed_after=None, landed_until=None) -> list[Ro
         "landed_at",
         "layout",
         F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
-        F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
     )
     if landed_until is not None:
         drops = drops.where(F.col("landed_at") <= F.lit(landed_until).cast("timestamp_ntz"))
@@ -251,9 +251,10 @@ def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
 
     Without this, every task writes a small file into every month it meets;
     with a single task per month, a large month would land on one executor.
-    The row counts come from the drop plan, so no extra pass is needed.
+    The raw row counts of the drop plan bound the cleaned rows, so no extra
+    pass is needed.
     """
-    largest = max((r["kept_rows"] for r in batch), default=0)
+    largest = max((r["raw_rows"] for r in batch), default=0)
     spread = max(1, -(-largest // ROWS_PER_FILE))
     salt = F.pmod(F.xxhash64("pickup_datetime", "dropoff_datetime", "total_amount", "pu_location_id"), F.lit(spread))
     return df.repartition(len(batch) * spread, "year", "month", salt)
@@ -263,10 +264,25 @@ def _load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: lis
     """Clean a batch of drops into processed partitions, then reload those months."""
     ids = spark.createDataFrame([(r["drop_id"],) for r in batch], "drop_id long")
     drops = src.trip_drops.join(ids, "drop_id", "left_semi")
-    empty = [parse_month(r["data_month"]) for r in batch if r["kept_rows"] == 0]
-    replace_months(_month_files(cleaned_drops(src, drops), batch), wh.processed, empty_months=empty)
+    cleaned = cleaned_drops(src, drops)
+    replace_months(_month_files(cleaned, batch), wh.processed)
     months = sorted({parse_month(r["data_month"]) for r in batch})
     dirs = [month_dir(wh.processed, y, m) for y, m in months]
+    try:
+        keys = [y * 100 + m for y, m in months]
+        present = (
+            read_table(spark, wh.processed)
+            .where((F.col("year") * 100 + F.col("month")).isin(keys))
+            .select("year", "month")
+            .distinct()
+            .collect()
+        )
+        written = {(r["year"], r["month"]) for r in present}
+    except AnalysisException:
+        written = set()
+    empty = [ym for ym in months if ym not in written]
+    if empty:
+        clear_months(spark, wh.processed, empty, cleaned.select(*LOADED_COLUMNS, *PARTITION_COLUMNS))
     processed = spark.read.option("basePath", wh.processed).option("pathGlobFilter", "*.parquet").parquet(*dirs)
     return replace_months(processed.select(*LOADED_COLUMNS, *PARTITION_COLUMNS), wh.loaded, empty_months=empty)
 
@@ -423,7 +439,9 @@ def build_models(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> DataFr
     fct = publish_view(read_fact(spark, wh), "fct_trips")
     publish_table(_with_month_partitions(models.monthly_summary(fct)), wh.agg, partition_by=PARTITION_COLUMNS)
     summary = publish_view(read_summary(spark, wh), "agg_trips_monthly")
-    return quality.run_checks(staged, fct, summary)
+    # The fact table was just written from the staging rows, so its rows are the
+    # view's rows: staging and fact checks read the stored table once.
+    return quality.run_checks(fct, None, summary)
 
 
 def monthly_run(spark: SparkSession, src: TripSources, ym: str, wh: Warehouse) -> DataFrame:
