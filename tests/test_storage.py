@@ -193,6 +193,35 @@ def test_checks_fail_on_bad_rows_and_pass_on_null_label(spark, src):
     assert ok[("stg_yellow_trips", "payment_type_desc")]
 
 
+@pytest.mark.parametrize(
+    "model,column",
+    [
+        ("stg_yellow_trips", "pickup_datetime"),
+        ("stg_yellow_trips", "dropoff_datetime"),
+        ("stg_yellow_trips", "trip_distance"),
+        ("stg_yellow_trips", "fare_amount"),
+        ("fct_trips", "pickup_datetime"),
+        ("fct_trips", "trip_distance"),
+        ("fct_trips", "total_amount"),
+        ("agg_trips_monthly", "trip_month"),
+        ("agg_trips_monthly", "trip_count"),
+    ],
+)
+def test_each_not_null_check_reports_its_null(spark, src, model, column):
+    staged = models.stage(loading.loaded_trips(src), src.taxi_zones).limit(40)
+    staged = spark.createDataFrame(staged.collect(), staged.schema)
+    fct = models.fact(staged)
+    summary = models.monthly_summary(fct)
+    frames = {"stg_yellow_trips": staged, "fct_trips": fct, "agg_trips_monthly": summary}
+    first = F.monotonically_increasing_id() == 0
+    target = frames[model]
+    target = spark.createDataFrame(target.collect(), target.schema)
+    frames[model] = target.withColumn(column, F.when(first, F.lit(None)).otherwise(F.col(column)))
+    results = quality.run_checks(frames["stg_yellow_trips"], frames["fct_trips"], frames["agg_trips_monthly"]).collect()
+    failing = [(r["model"], r["column_name"], r["failures"]) for r in results if not r["passed"]]
+    assert failing == [(model, column, 1)]
+
+
 def test_monthly_run_is_repeatable(spark, src):
     wh = _wh()
     runs.backfill(spark, src, wh)

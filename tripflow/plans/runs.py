@@ -47,7 +47,7 @@ from tripflow.sources.storage import (
     replace_month,
     replace_months,
 )
-from tripflow.sources.tables import TripSources, conform, drop_row_counts, raw_records
+from tripflow.sources.tables import TripSources, conform, drop_row_counts
 
 log = logging.getLogger(__name__)
 

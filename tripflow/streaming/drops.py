@@ -134,6 +134,13 @@ class MonthReplacingSink:
         self.vendor_totals = vendor_totals
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         f = self.folders
         rows = _with_drop_month(batch, self.drops)
@@ -240,6 +247,13 @@ class RecordCopiesSink:
         self.folders = folders
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._apply(batch)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         path = self.folders.records
         keys = ["drop_id", *PUBLISHER_COLUMNS]
@@ -293,7 +307,13 @@ class QuarantineSink:
         self.folders = folders
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judged_records(_with_drop_month(batch, self.drops)).checkpoint()
+        judged = judged_records(_with_drop_month(batch, self.drops)).persist()
+        try:
+            self._write(judged, batch_id)
+        finally:
+            judged.unpersist()
+
+    def _write(self, judged: DataFrame, batch_id: int) -> None:
         kept = judged.where(F.col("reject_reason").isNull())
         kept_rows = with_partition_columns(clean_month(kept, "drop_year", "drop_month", extra=("drop_id",)))
         kept_rows.write.mode("overwrite").parquet(f"{self.folders.kept}/batch={batch_id}")
