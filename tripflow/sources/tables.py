@@ -99,8 +99,9 @@ def raw_records(src: TripSources, drops: DataFrame | None = None) -> DataFrame:
     cat = broadcast_checked(cat.select("drop_id", "data_month", "layout", "drop_year", "drop_month"), bound=src.trip_drops)
     parts = []
     for layout, table in (("current", src.yellow_raw), ("legacy", src.yellow_raw_legacy)):
-        side = cat.where(F.col("layout") == layout).drop("layout")
-        parts.append(conform(table).join(side, "drop_id"))
+        # Both layouts join the same broadcast catalog, so it is built once and reused.
+        rows = conform(table).join(cat, "drop_id").where(F.col("layout") == layout)
+        parts.append(rows.drop("layout"))
     return parts[0].unionByName(parts[1])
 
 
