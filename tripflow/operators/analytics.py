@@ -139,9 +139,13 @@ def _share(part: str, whole: str) -> F.Column:
 
 def vendor_share_by_month(fct: DataFrame) -> DataFrame:
     """Each vendor's share of the month's trips and revenue (unrounded)."""
-    g = fct.groupBy("trip_month", "vendor_name").agg(_count(), F.sum("total_amount").alias("_rev"))
+    # Cents sum exactly as decimals, so shares do not depend on summation order.
+    g = fct.groupBy("trip_month", "vendor_name").agg(
+        _count(), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_rev")
+    )
     w = Window.partitionBy("trip_month")
-    g = g.withColumns({"_mt": F.sum("trips").over(w), "_mr": F.sum("_rev").over(w)})
+    g = g.withColumns({"_mt": F.sum("trips").over(w), "_mr": F.sum("_rev").over(w).cast("double")})
+    g = g.withColumn("_rev", F.col("_rev").cast("double"))
     return g.select(
         "trip_month", "vendor_name", "trips", _share("trips", "_mt").alias("trip_share"), _share("_rev", "_mr").alias("revenue_share")
     )
@@ -404,8 +408,10 @@ FROM fct GROUP BY 1, 2, 3
 VENDOR_SHARE_BY_MONTH_SQL = """
 SELECT trip_month, vendor_name, trips,
        trips / sum(trips) OVER (PARTITION BY trip_month) AS trip_share,
-       rev / sum(rev) OVER (PARTITION BY trip_month) AS revenue_share
-FROM (SELECT trip_month, vendor_name, count(*) AS trips, sum(total_amount) AS rev FROM fct GROUP BY 1, 2)
+       CASE WHEN sum(rev) OVER (PARTITION BY trip_month) <> 0
+            THEN CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY trip_month) AS DOUBLE) END AS revenue_share
+FROM (SELECT trip_month, vendor_name, count(*) AS trips, sum(CAST(total_amount AS DECIMAL(18, 2))) AS rev
+      FROM fct GROUP BY 1, 2)
 """
 
 PAYMENT_MIX_BY_BOROUGH_SQL = f"""

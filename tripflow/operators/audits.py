@@ -122,7 +122,7 @@ def void_pairs(raw: DataFrame) -> DataFrame:
     per_drop = matched.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("void_rows"),
         F.count_if(F.col("_matched")).cast("bigint").alias("matched_voids"),
-        F.sum(F.when(F.col("_matched"), F.col("total_amount"))).alias("_revenue"),
+        F.sum(F.when(F.col("_matched"), F.col("total_amount").cast("decimal(18,2)"))).cast("double").alias("_revenue"),
     )
     drops_with_rows = raw.groupBy("drop_id", "data_month").agg(F.count(F.lit(1)).alias("_n"))
     out = drops_with_rows.join(per_drop, "drop_id", "left").select(
@@ -433,7 +433,7 @@ SELECT d.drop_id, d.data_month, coalesce(v.void_rows, 0) AS void_rows, coalesce(
 FROM (SELECT DISTINCT drop_id, data_month FROM raw) d
 LEFT JOIN (
   SELECT drop_id, count(*) AS void_rows, count(*) FILTER (WHERE m) AS matched,
-         sum(-total_amount) FILTER (WHERE m) AS rev
+         CAST(sum(-CAST(total_amount AS DECIMAL(18, 2))) FILTER (WHERE m) AS DOUBLE) AS rev
   FROM (
     SELECT v.drop_id, v.total_amount, EXISTS (
       SELECT 1 FROM raw o
