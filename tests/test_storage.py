@@ -132,6 +132,42 @@ def test_conform_handles_name_and_type_drift(spark):
     assert row["Airport_fee"] == 1.75 and row["passenger_count"] == 2.0 and row["congestion_surcharge"] is None
 
 
+def test_zone_lookup_reads_from_csv_with_its_schema(spark, src):
+    from tripflow.sources.tables import read_zone_lookup
+
+    path = tempfile.mkdtemp(prefix="zones-csv-")
+    src.taxi_zones.coalesce(1).write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
+    back = read_zone_lookup(spark, path, fmt="csv")
+    assert back.schema == read_zone_lookup(spark, data_root("sf0.001") + "/taxi_zones.parquet").schema
+    assert _rows(back) == _rows(src.taxi_zones)
+
+
+def test_transform_reports_counts_before_and_after_filtering(spark, src):
+    from tripflow.operators import audits
+    from tripflow.sources.tables import raw_records
+
+    wh = _wh()
+    result = runs.transform_month(spark, src, "2024-02", wh)
+    audit = {r["drop_id"]: r for r in audits.clean_audit(raw_records(src), src.trip_drops).collect()}
+    assert (result.raw_rows, result.kept_rows) == (audit[result.drop_id]["raw_rows"], audit[result.drop_id]["kept_rows"])
+    assert storage.read_partition(spark, wh.processed, "2024-02").count() == result.kept_rows
+    latest = src.trip_drops.where("data_month = '2024-02'").orderBy(F.col("landed_at").desc()).first()
+    assert result.drop_id == latest["drop_id"]
+
+
+def test_build_models_publishes_view_and_tables(spark, src):
+    wh = _wh()
+    runs.backfill(spark, src, wh)
+    zones = runs.seed_zone_lookup(spark, src.taxi_zones, wh)
+    results = runs.build_models(spark, wh, zones).collect()
+    assert len(results) == 10 and all(r["passed"] for r in results)
+    assert spark.table("stg_yellow_trips").count() == spark.table("fct_trips").count()
+    assert spark.table("agg_trips_monthly").agg(F.sum("trip_count")).first()[0] == spark.table("fct_trips").count()
+    assert os.path.isdir(wh.fct) and os.path.isdir(wh.agg)
+
+
 def test_missing_input_fails_before_any_write(spark, src):
     wh = _wh()
     with pytest.raises(runs.DropError):

@@ -134,9 +134,20 @@ def earliest_drops(src: TripSources) -> DataFrame:
 
 
 def read_zone_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the zone lookup; a CSV must have a header and match the zone schema."""
+    """Read the zone lookup; a CSV must have a header and match the zone schema.
+
+    Names are kept as stored: blanks around a name are not trimmed.
+    """
     from tripflow.schema import ZONE_COLUMNS, ZONE_SCHEMA
 
     if fmt == "csv":
-        return spark.read.csv(path, schema=ZONE_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+        return spark.read.csv(
+            path,
+            schema=ZONE_SCHEMA,
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
     return conform(spark.read.parquet(path), ZONE_SCHEMA, keep=()).select(*ZONE_COLUMNS)
