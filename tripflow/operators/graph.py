@@ -26,54 +26,60 @@ def trip_edges(fct: DataFrame) -> DataFrame:
 def pagerank(
     fct: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of zones on the trip-weighted directed graph; ranks sum to 1.
 
-    Rank of a node without out-edges is spread evenly over all nodes. Iterates
-    until the L1 change between checks falls below ``tol``.
+    Rank of a node without out-edges is spread evenly over all nodes: such a
+    node gets one edge to a NULL sink, whose summed contribution (the dangling
+    mass) a window over the per-node rows hands to every node. Each iteration
+    reads the previous ranks once, so a run of iterations between checkpoints
+    is a plan that grows linearly. Iterates until the L1 change between checks
+    falls below ``tol``.
     """
     spark = fct.sparkSession
     work_root(spark)
     edges = trip_edges(fct).checkpoint()
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    nodes = (
+        edges.select(F.col("src").alias("id"))
+        .union(edges.select(F.col("dst").alias("id")))
+        .distinct()
+        .checkpoint()
+    )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").cast("bigint").alias("location_id"), F.lit(None).cast("double").alias("rank"))
-    links = (
-        edges.join(out, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-        .checkpoint()
-    )
-    node_flags = (
-        nodes.join(out.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
+    weighted = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti").select(
+        F.col("id").alias("src"), F.lit(None).cast(nodes.schema["id"].dataType).alias("dst"), F.lit(1.0).alias("p")
     )
+    links = weighted.unionByName(dangling).checkpoint()
+    zero = nodes.select("id", F.lit(0.0).alias("v")).checkpoint()
     small = n <= 1_000_000
-    ranks = node_flags.withColumn("rank", F.lit(1.0 / n))
     base = (1.0 - damping) / n
     everyone = Window.partitionBy()
+
+    def step(ranks: DataFrame) -> DataFrame:
+        r = F.broadcast(ranks) if small else ranks
+        flow = links.join(r.select(F.col("id").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("p")).alias("v")
+        )
+        totals = flow.unionByName(zero).groupBy("id").agg(F.sum("v").alias("_in"))
+        totals = totals.withColumn("_d", F.sum(F.when(F.col("id").isNull(), F.col("_in"))).over(everyone))
+        mass = F.coalesce(F.col("_d"), F.lit(0.0))
+        return totals.where(F.col("id").isNotNull()).select(
+            "id", (F.lit(base) + F.lit(damping) * (F.col("_in") + mass / F.lit(n))).alias("rank")
+        )
+
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     it = 0
     while it < max_iter:
         prev = ranks
         for _ in range(check_every):
-            r = F.broadcast(ranks) if small else ranks
-            contrib = (
-                links.join(r.select(F.col("id").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-            )
-            dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).over(everyone)
-            spread = ranks.withColumn("_d", dangling_mass).select("id", "dangling", "_d")
-            ranks = spread.join(contrib, "id", "left").select(
-                "id",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))).alias("rank"),
-            )
+            ranks = step(ranks)
             it += 1
         ranks = ranks.checkpoint()
         delta = ranks.alias("a").join(prev.alias("b"), "id").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
