@@ -27,7 +27,7 @@ from tripflow.operators import models
 from tripflow.operators.audits import judged_records
 from tripflow.operators.cleaning import clean_month, with_partition_columns
 from tripflow.schema import LOADED_COLUMNS, PARTITION_COLUMNS, PUBLISHER_COLUMNS, PUBLISHER_SCHEMA
-from tripflow.sources.storage import read_table, replace_month
+from tripflow.sources.storage import read_table, replace_months
 from tripflow.sources.tables import broadcast_checked, drop_catalog
 
 LANDING_SCHEMA = T.StructType(list(PUBLISHER_SCHEMA.fields) + [T.StructField("drop_id", T.LongType())])
@@ -158,28 +158,36 @@ class MonthReplacingSink:
         current = current.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
         touched = drop_catalog(self.drops).where(F.col("drop_id").isin(ids)).select("data_month").distinct()
         plan = current.join(touched, "data_month").select("data_month", "drop_id").collect()
-        staged = read_table(spark, f.staged)
-        for r in sorted(plan, key=lambda x: x["data_month"]):
-            ym = r["data_month"]
-            month_rows = staged.where(F.col("drop_id") == r["drop_id"]).select(*LOADED_COLUMNS, *PARTITION_COLUMNS)
-            replace_month(month_rows, f.loaded, ym)
-            self._derived(spark, ym)
-
-    def _derived(self, spark: SparkSession, ym: str) -> None:
+        months = sorted({(int(r["data_month"][:4]), int(r["data_month"][5:7])) for r in plan})
+        rows = (
+            read_table(spark, f.staged)
+            .where(F.col("drop_id").isin([r["drop_id"] for r in plan]))
+            .select(*LOADED_COLUMNS, *PARTITION_COLUMNS)
+        )
+        present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
+        replace_months(rows, f.loaded, empty_months=[m for m in months if m not in present])
+        self._derived(spark, months, present)
+
+    def _derived(self, spark: SparkSession, months: list[tuple[int, int]], present: set[tuple[int, int]]) -> None:
+        """Rebuild the per-month outputs of every touched month in one commit each."""
         f = self.folders
-        y, m = int(ym[:4]), int(ym[5:7])
-        loaded = read_table(spark, f.loaded).where((F.col("year") == y) & (F.col("month") == m))
+        keys = [y * 100 + m for y, m in months]
+        loaded = read_table(spark, f.loaded).where((F.col("year") * 100 + F.col("month")).isin(keys))
         if self.windows:
             staged = models.stage(loaded.select(*LOADED_COLUMNS), self.zones)
-            replace_month(window_counts(staged).withColumns({"year": F.lit(y), "month": F.lit(m)}), f.windows, ym)
+            counts = window_counts(staged).withColumns(
+                {"year": F.year("window_start").cast("int"), "month": F.month("window_start").cast("int")}
+            ).checkpoint()
+            with_rows = {(r["year"], r["month"]) for r in counts.select("year", "month").distinct().collect()}
+            replace_months(counts, f.windows, empty_months=[m for m in months if m not in with_rows])
         if self.vendor_totals:
-            partial = loaded.groupBy("vendor_id").agg(
+            partial = loaded.groupBy("year", "month", "vendor_id").agg(
                 F.count(F.lit(1)).alias("trips"),
                 F.sum("passenger_count").alias("passengers"),
                 F.sum("total_amount").alias("revenue"),
                 F.max("pickup_datetime").alias("last_pickup"),
             )
-            replace_month(partial.withColumns({"year": F.lit(y), "month": F.lit(m)}), f.vendor_partials, ym)
+            replace_months(partial, f.vendor_partials, empty_months=[m for m in months if m not in present])
 
 
 def window_counts(staged: DataFrame, minutes: int = 15) -> DataFrame:
