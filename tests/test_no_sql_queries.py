@@ -179,3 +179,13 @@ def test_load_audit_counts_rows_and_files(spark):
     }
     assert {k: v["rows_loaded"] for k, v in audit.items()} == loaded
     assert all(v["files_loaded"] >= 1 for v in audit.values())
+
+
+def test_top_zone_pairs_on_made_up_heavy_hitters(spark):
+    # Made-up trips: pair (1, 2) carries 5%, (3, 4) exactly 1%, (5, 6) 0.9%, the rest are spread thin.
+    rows = [(1, 2)] * 50 + [(3, 4)] * 10 + [(5, 6)] * 9
+    rows += [(100 + i % 200, 400 + i // 200) for i in range(931)]
+    rows += [(None, 2)] * 7
+    df = spark.createDataFrame(rows, "pu_location_id bigint, do_location_id bigint")
+    got = {(r["pu_location_id"], r["do_location_id"]): r["est_trips"] for r in approx.top_zone_pairs(df).collect()}
+    assert got == {(1, 2): 50, (3, 4): 10}
