@@ -267,3 +267,22 @@ def test_monthly_run_is_repeatable(spark, src):
     expected = _rows(models.monthly_summary(loading.fact_trips(src)))
     assert first == expected
     assert set(LOADED_COLUMNS) <= set(runs.read_loaded(spark, wh).columns)
+
+
+def test_month_file_is_read_by_name_and_cleaned(spark, src):
+    from tripflow.operators.cleaning import clean_month
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    drop = src.trip_drops.where("data_month = '2024-03'").orderBy(F.col("landed_at").desc()).first()["drop_id"]
+    src.yellow_raw.where(F.col("drop_id") == drop).write.parquet(f"{landing}/yellow_tripdata_2024-03.parquet")
+    cleaned = clean_month(conform(storage.read_drop_file(spark, landing, "2024-03")), 2024, 3)
+    expected = runs.transform_month(spark, src, "2024-03", _wh())
+    assert cleaned.count() == expected.kept_rows
+
+
+@pytest.mark.parametrize("bad", ["2024-13", "2024-1-01", "24-01", "2024/01", "2024-00"])
+def test_month_arguments_are_validated(bad):
+    from tripflow.functions.columns import parse_month
+
+    with pytest.raises(ValueError):
+        parse_month(bad)
