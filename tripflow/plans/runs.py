@@ -67,38 +67,47 @@ class Warehouse:
 
     @property
     def processed(self) -> str:
+        """Cleaned month partitions written by the transform."""
         return self._path("processed", "yellow")
 
     @property
     def loaded(self) -> str:
+        """The loaded trip table, one partition per month."""
         return self._path("raw", "yellow_trips")
 
     @property
     def zones(self) -> str:
+        """The zone dimension table."""
         return self._path("raw", "taxi_zone_lookup")
 
     @property
     def quarantine(self) -> str:
+        """Rejected raw rows, partitioned by data month."""
         return self._path("raw", "quarantine")
 
     @property
     def fct(self) -> str:
+        """The fact table, partitioned by trip month."""
         return self._path("mart", "fct_trips")
 
     @property
     def agg(self) -> str:
+        """The monthly summary table, partitioned by trip month."""
         return self._path("mart", "agg_trips_monthly")
 
     @property
     def progress(self) -> str:
+        """The log of drops handled by backfills and ingests."""
         return self._path("state", "drop_progress")
 
     @property
     def mark(self) -> str:
+        """The landing time up to which every drop has been handled."""
         return self._path("state", "landing_mark")
 
     @property
     def models(self) -> str:
+        """Saved models."""
         return self._path("models")
 
 
