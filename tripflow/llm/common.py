@@ -31,14 +31,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``PIECE_BYTES`` of text, or of one row."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
         ends = pc.cumulative_sum(pc.cast(pc.fill_null(pc.binary_length(batch.column(column)), 0), pa.int64())).to_numpy()
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            upto = max(at + 1, int(ends.searchsorted(before + PIECE_BYTES, side="right")))
+            upto = max(at + 1, int(ends.searchsorted(before + most, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
 

@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 BANDS, BINS_PER_BAND = 32, 4
 BINS = BANDS * BINS_PER_BAND
 PERCENT = 75
+#: Buckets of this many distinct sets may be compared member by member.
+SMALL_BUCKET = 8
 
 #: For every bin, the order in which it asks the others when it is empty.
 _DONORS = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -125,7 +127,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
 
     links = _confirmed(members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
     groups = stored(components(links), "groups")
-    for choose in (_hub_pairs, _all_pairs):
+    for choose in (_hub_pairs, _near_pairs):
         apart = _unsettled(members, groups)
         if apart.isEmpty():
             break
@@ -165,11 +167,20 @@ def _hub_pairs(apart: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
 
-def _all_pairs(apart: DataFrame, _links: DataFrame) -> DataFrame:
-    """What is left: all members of different groups in the few buckets that hold unlike documents."""
-    other = apart.select("bucket", F.col("node").alias("b"), F.col("component").alias("with"))
-    pairs = apart.join(other, "bucket").where("component <> with AND node < b")
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+def _near_pairs(apart: DataFrame, _links: DataFrame) -> DataFrame:
+    """What is left: in small buckets all members of different groups, in others a centre that each bucket draws anew.
+
+    Similar documents meet in about ten buckets, and so with as many centres.
+    """
+    drawn = apart.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node", "bucket"), "node", "component")).alias("centre")
+    )
+    marked = apart.join(drawn, "bucket")
+    small = marked.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "component")
+    other = small.select("bucket", F.col("node").alias("b"), F.col("component").alias("with"))
+    pairs = small.join(other, "bucket").where("component <> with AND node < b").select(F.col("node").alias("a"), "b")
+    star = marked.where((F.col("size") > SMALL_BUCKET) & (F.col("component") != F.col("centre.component")))
+    return pairs.union(star.select(F.least("node", "centre.node"), F.greatest("node", "centre.node"))).distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

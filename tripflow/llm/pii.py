@@ -98,7 +98,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     """What the generators propose, with the features of each candidate and whether a rule confirms it."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     size = F.length(value)
-    share = lambda kept: F.length(F.regexp_replace(value, f"[^{kept}]", "")) / size
+    share = lambda kept: F.length(F.regexp_replace(value, f"[^{kept}]", "")) / size
     number = value.rlike(rf"^(?:{BYTE}\.){{3}}{BYTE}$") | _valid("card", value) | (value.startswith("+") & _valid("phone", value))
     confirmed = (
         F.when(F.col("kind") == "address", value.rlike(r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$"))
