@@ -103,22 +103,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     repeated one goes. Returns for each row ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes,
     which can begin or end inside a character. Null is an empty text. Rows
-    without an id lose nothing and take nothing from others. Copies of a whole
-    text are settled by its hash, so only one of them is searched.
+    without an id lose nothing and take nothing from others; rows that repeat an
+    id must be equal. Copies of a whole text are settled by its hash, so only
+    one of them is searched.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_id", F.xxhash64("text"))
-    originals = texts.select("text_id", "doc_id").groupBy("text_id").agg(F.min("doc_id").alias("original"))
-    texts = stored(texts.join(originals, "text_id").select("doc_id", "text", (F.col("doc_id") > F.col("original")).alias("copy")), "texts")
-    single = texts.where("NOT copy").select("doc_id", "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ids = texts.select("doc_id", F.xxhash64("text").alias("text_id"))
+    originals = ids.groupBy("text_id").agg(F.min("doc_id").alias("original"))
+    copies = stored(ids.join(originals, "text_id").where("doc_id > original").select("doc_id").distinct(), "copies")
 
-    buckets = stored(single.mapInArrow(_first_buckets, "doc_id long, first long"), "first-buckets")
+    buckets = texts.where("doc_id IS NOT NULL").mapInArrow(_first_buckets, "doc_id long, first long")
+    buckets = stored(buckets.join(copies, "doc_id", "left_anti"), "first-buckets")
     shared = buckets.groupBy("first").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("first")
     shared = buckets.join(shared, "first").groupBy("doc_id").agg(F.collect_set("first").alias("shared"))
-    found = single.join(shared, "doc_id").mapInArrow(_open_passages, "doc_id long, start int, passage long")
-    found = stored(found, "open-passages")
+    found = stored(texts.join(shared, "doc_id").mapInArrow(_open_passages, "doc_id long, start int, passage long"), "open-passages")
     earliest = found.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     repeats = found.join(earliest, "passage").where("doc_id > low").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    rows = texts.join(repeats, "doc_id", "left").select("doc_id", "text", "copy", "starts")
+    changes = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    rows = texts.join(changes, "doc_id", "left").select("doc_id", "text", "copy", "starts")
     return rows.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
