@@ -15,7 +15,7 @@ from tripflow.operators import analytics, approx, audits, demand, graph, loading
 from tripflow.plans import runs
 from tripflow.schema import LOADED_COLUMNS, SUMMARY_KEYS
 from tripflow.session import new_run_dir
-from tripflow.sources.storage import publish_table, publish_view, read_partition
+from tripflow.sources.storage import publish_table, publish_view, read_partition, stored
 from tripflow.sources.tables import TripSources, conform, drop_row_counts, raw_records, read_sources
 
 
@@ -62,9 +62,9 @@ def agg_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The ten declared checks on staging, fact and summary (reported, not raised)."""
+    """The ten declared checks, each on its own table; raises if any fails."""
     _, staged, fct, summary = _models(read_sources(spark, root))
-    return quality.run_checks(staged, None, summary)
+    return quality.raise_on_failure(stored(quality.run_checks(staged, fct, summary), "checks"))
 
 
 def report_trips_per_month(spark: SparkSession, root: str) -> DataFrame:

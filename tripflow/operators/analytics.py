@@ -141,7 +141,7 @@ def vendor_share_by_month(fct: DataFrame) -> DataFrame:
     """Each vendor's share of the month's trips and revenue (unrounded)."""
     # Cents sum exactly as decimals, so shares do not depend on summation order.
     g = fct.groupBy("trip_month", "vendor_name").agg(
-        _count(), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_rev")
+        _count(), F.sum(F.col("total_amount").cast("decimal(28,10)")).alias("_rev")
     )
     w = Window.partitionBy("trip_month")
     g = g.withColumns({"_mt": F.sum("trips").over(w), "_mr": F.sum("_rev").over(w).cast("double")})
@@ -238,7 +238,7 @@ def revenue_pareto_zones(fct: DataFrame) -> DataFrame:
     # Amounts carry cents, so a decimal sum is exact and zones with equal
     # revenue tie exactly, whatever order the partial sums combine in.
     z = fct.where(F.col("pu_location_id").isNotNull()).groupBy("pu_location_id").agg(
-        F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_rev")
+        F.sum(F.col("total_amount").cast("decimal(28,10)")).alias("_rev")
     )
     order = Window.orderBy(F.col("_rev").desc(), F.col("pu_location_id").asc())
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

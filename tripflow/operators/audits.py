@@ -122,7 +122,7 @@ def void_pairs(raw: DataFrame) -> DataFrame:
     per_drop = matched.groupBy("drop_id").agg(
         F.count(F.lit(1)).alias("void_rows"),
         F.count_if(F.col("_matched")).cast("bigint").alias("matched_voids"),
-        F.sum(F.when(F.col("_matched"), F.col("total_amount").cast("decimal(18,2)"))).cast("double").alias("_revenue"),
+        F.sum(F.when(F.col("_matched"), F.col("total_amount").cast("decimal(28,10)"))).cast("double").alias("_revenue"),
     )
     drops_with_rows = raw.groupBy("drop_id", "data_month").agg(F.count(F.lit(1)).alias("_n"))
     out = drops_with_rows.join(per_drop, "drop_id", "left").select(
@@ -375,7 +375,7 @@ def revision_impact(cleaned: DataFrame, drops: DataFrame) -> DataFrame:
         .select("drop_id", "previous_drop_id", "data_month")
     )
     per_drop = cleaned.groupBy("drop_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue")
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("total_amount").cast("decimal(28,10)")).alias("revenue")
     )
     prev = per_drop.select(
         F.col("drop_id").alias("previous_drop_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.session import work_root
+from tripflow.sources.storage import stored
 
 
 def trip_edges(fct: DataFrame) -> DataFrame:
@@ -27,7 +28,6 @@ def pagerank(
     fct: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of zones on the trip-weighted directed graph; ranks sum to 1.
@@ -75,63 +75,63 @@ def pagerank(
         )
 
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
-    it = 0
-    while it < max_iter:
+    while True:
         prev = ranks
         for _ in range(check_every):
             ranks = step(ranks)
-            it += 1
         ranks = ranks.checkpoint()
         delta = ranks.alias("a").join(prev.alias("b"), "id").agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
-        if delta is not None and delta < tol:
+        if delta < tol:
             break
     return ranks.select(F.col("id").cast("bigint").alias("location_id"), "rank")
 
 
-def connected_components(fct: DataFrame, min_trips: int = 5, max_iter: int = 100) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
+    """Connected components of undirected links ``(a, b)``.
+
+    Returns ``(node, component)`` for every linked node, ``component`` being
+    the smallest node that it reaches. Alternates two steps until nothing
+    changes: every node tells its larger neighbours, then its smaller ones,
+    about the smallest node that it knows. The number of links never grows,
+    and hubs are split by adaptive joins, since no step gathers a node's links.
+    """
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    links, before = stored(links, "links"), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+                links.select("low", "low").distinct()
+            )
+        before = state
+        both = links.union(links.select("low", "high"))
+        least = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least"))
+        up = both.join(least, both.high == least.node).where("low > node").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        up = up.distinct()
+        root = up.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+        down = up.join(root, up.high == root.node).select(F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))))
+        links = stored(down.select("col.high", F.col("col.least").alias("low")).where("high <> low").distinct(), "links")
+
+
+def connected_components(fct: DataFrame, min_trips: int = 5) -> DataFrame:
     """Components of the undirected graph of zone pairs with at least ``min_trips`` trips.
 
     Trips in both directions add up; self-pairs carry no link. Every zone seen
     as a pickup or dropoff is a node; a component is named by its smallest id.
-    Labels propagate as the minimum over neighbours until nothing changes.
     """
-    spark = fct.sparkSession
-    work_root(spark)
     pu, do = F.col("pu_location_id"), F.col("do_location_id")
+    trips = stored(fct.groupBy(pu, do).agg(F.count(F.lit(1)).alias("trips")), "zone-pairs")
     pairs = (
-        fct.where(pu.isNotNull() & do.isNotNull() & (pu != do))
+        trips.where(pu.isNotNull() & do.isNotNull() & (pu != do))
         .groupBy(F.least(pu, do).alias("a"), F.greatest(pu, do).alias("b"))
-        .agg(F.count(F.lit(1)).alias("trips"))
+        .agg(F.sum("trips").alias("trips"))
         .where(F.col("trips") >= min_trips)
     )
-    links = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .union(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .checkpoint()
-    )
-    nodes = (
-        fct.select(pu.alias("id"))
-        .union(fct.select(do.alias("id")))
-        .where(F.col("id").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
-    small = nodes.count() <= 1_000_000
-    labels = nodes.withColumn("label", F.col("id"))
-    for _ in range(max_iter):
-        lab = labels.select(F.col("id").alias("src"), F.col("label").alias("_l"))
-        lab = F.broadcast(lab) if small else lab
-        best = links.join(lab, "src").groupBy(F.col("dst").alias("id")).agg(F.min("_l").alias("_m"))
-        new = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").cast("bigint").alias("location_id"),
-        F.col("label").cast("bigint").alias("component_id"),
-        F.col("component_size").cast("bigint"),
+    nodes = trips.select(pu.alias("node")).union(trips.select(do)).where(F.col("node").isNotNull()).distinct()
+    labels = nodes.join(components(pairs.select("a", "b")), "node", "left")
+    labels = stored(labels.select("node", F.coalesce("component", "node").alias("component")), "zone-components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").cast("bigint").alias("location_id"), F.col("component").cast("bigint").alias("component_id"), "component_size"
     )

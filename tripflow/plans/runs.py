@@ -7,7 +7,7 @@ A warehouse folder holds three areas, mirroring raw, staging and mart schemas:
 * ``raw/taxi_zone_lookup`` - the zone dimension, replaced on every run;
 * ``mart/fct_trips`` and ``mart/agg_trips_monthly`` - the fact table and the
   monthly summary, partitioned by month so one month can be merged alone;
-* ``state`` - progress of backfills and the incremental landing-time mark.
+* ``state`` - the log of drops that backfills and ingests have handled.
 
 Every write replaces whole months (or whole tables), so any step can be
 rerun after a failure and ends in the same state.
@@ -38,7 +38,6 @@ from tripflow.schema import (
     ZONE_COLUMNS,
 )
 from tripflow.sources.storage import (
-    clear_months,
     month_dir,
     publish_table,
     publish_view,
@@ -100,11 +99,6 @@ class Warehouse:
         """The log of drops handled by backfills and ingests."""
         return self._path("state", "drop_progress")
 
-    @property
-    def mark(self) -> str:
-        """The landing time up to which every drop has been handled."""
-        return self._path("state", "landing_mark")
-
     @property
     def models(self) -> str:
         """Saved models."""
@@ -237,11 +231,40 @@ def drop_plan(src: TripSources, landed_after=None, landed_until=None) -> list[Ro
 
 
 def read_progress(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Drops already handled by earlier backfills (empty when none ran)."""
+    """The latest outcome of every drop that a run has handled (empty when none ran)."""
     try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(wh.progress)
-    except AnalysisException:
+        log_rows = spark.read.schema(PROGRESS_SCHEMA).parquet(wh.progress)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
+    latest = F.max(F.struct("finished_at", *[f for f in PROGRESS_SCHEMA.fieldNames() if f != "finished_at"])).alias("latest")
+    return log_rows.groupBy("drop_id").agg(latest).select("latest.*").select(*PROGRESS_SCHEMA.fieldNames())
+
+
+def pending_drops(
+    spark: SparkSession, src: TripSources, wh: Warehouse, since=None, landed_until=None, max_drops: int | None = None
+) -> list[Row]:
+    """Landed drops that no run has finished, in landing order.
+
+    A drop that failed for lack of rows is tried again. ``superseded`` tells that
+    a later drop of the month is loaded already or is in the list too, so a limit
+    or a stop never hides a month whose newer drop has yet to come. ``max_drops``
+    counts drops with rows only.
+    """
+    done = {r["drop_id"] for r in read_progress(spark, wh).where("status <> 'failed'").collect()}
+    landed = drop_plan(src, landed_until=landed_until)
+    pending, with_rows = [], 0
+    for r in landed:
+        if r["drop_id"] in done or since is not None and r["landed_at"] < since:
+            continue
+        with_rows += r["raw_rows"] > 0
+        if max_drops is not None and with_rows > max_drops:
+            break
+        pending.append(r)
+    known = done | {r["drop_id"] for r in pending}
+    last = {r["data_month"]: r["drop_id"] for r in landed if r["raw_rows"] > 0 and r["drop_id"] in known}
+    return [Row(**{**r.asDict(), "superseded": r["raw_rows"] > 0 and last[r["data_month"]] != r["drop_id"]}) for r in pending]
 
 
 def _record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str | None]]) -> None:
@@ -265,7 +288,7 @@ def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
     """
     largest = max((r["raw_rows"] for r in batch), default=0)
     spread = max(1, -(-largest // ROWS_PER_FILE))
-    salt = F.pmod(F.xxhash64("pickup_datetime", "dropoff_datetime", "total_amount", "pu_location_id"), F.lit(spread))
+    salt = F.floor(F.rand(seed=1) * spread)
     return df.repartition(len(batch) * spread, "year", "month", salt)
 
 
@@ -274,26 +297,11 @@ def _load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: lis
     ids = spark.createDataFrame([(r["drop_id"],) for r in batch], "drop_id long")
     drops = src.trip_drops.join(ids, "drop_id", "left_semi")
     cleaned = cleaned_drops(src, drops)
-    replace_months(_month_files(cleaned, batch), wh.processed)
     months = sorted({parse_month(r["data_month"]) for r in batch})
+    replace_months(_month_files(cleaned, batch), wh.processed, months)
     dirs = [month_dir(wh.processed, y, m) for y, m in months]
-    try:
-        keys = [y * 100 + m for y, m in months]
-        present = (
-            read_table(spark, wh.processed)
-            .where((F.col("year") * 100 + F.col("month")).isin(keys))
-            .select("year", "month")
-            .distinct()
-            .collect()
-        )
-        written = {(r["year"], r["month"]) for r in present}
-    except AnalysisException:
-        written = set()
-    empty = [ym for ym in months if ym not in written]
-    if empty:
-        clear_months(spark, wh.processed, empty, cleaned.select(*LOADED_COLUMNS, *PARTITION_COLUMNS))
     processed = spark.read.option("basePath", wh.processed).option("pathGlobFilter", "*.parquet").parquet(*dirs)
-    return replace_months(processed.select(*LOADED_COLUMNS, *PARTITION_COLUMNS), wh.loaded, empty_months=empty)
+    return replace_months(processed.select(*LOADED_COLUMNS, *PARTITION_COLUMNS), wh.loaded, months)
 
 
 def load_drops(
@@ -302,26 +310,24 @@ def load_drops(
     wh: Warehouse,
     plan: list[Row],
     batch_size: int | None = None,
-    on_commit=None,
 ) -> list[tuple[Row, str, str | None]]:
     """Load planned drops in order; each commit records its drops as done.
 
     A drop without rows fails and changes nothing. A drop superseded by a later
-    landed drop of its month needs no write: loading the later drop replaces
-    the month anyway. The rest are cleaned and reloaded in batches of
+    landed drop of its month needs no write, and is recorded together with that
+    drop. The rest are cleaned and reloaded in batches of
     ``batch_size`` drops (all at once when None), one commit per batch.
     """
     outcomes: list[tuple[Row, str, str | None]] = []
     pending: list[tuple[Row, str, str | None]] = []
     batch: list[Row] = []
+    replaced: dict[str, list[tuple[Row, str, str | None]]] = {}
 
     def commit() -> None:
         if batch:
             _load_batch(spark, src, wh, batch)
         _record(spark, wh, pending)
         outcomes.extend(pending)
-        if on_commit is not None:
-            on_commit(list(pending))
         pending.clear()
         batch.clear()
 
@@ -329,21 +335,27 @@ def load_drops(
         if r["raw_rows"] == 0:
             pending.append((r, "failed", "drop has no rows"))
         elif r["superseded"]:
-            pending.append((r, "superseded", "a later drop of the month replaces it"))
+            replaced.setdefault(r["data_month"], []).append((r, "superseded", "a later drop of the month replaces it"))
         else:
-            pending.append((r, "loaded", None))
+            pending.extend([*replaced.pop(r["data_month"], []), (r, "loaded", None)])
             batch.append(r)
             if batch_size is not None and len(batch) >= batch_size:
                 commit()
+    for rest in replaced.values():
+        pending.extend(rest)
     commit()
     return outcomes
 
 
+#: Drops per commit of a backfill: a stop costs at most these, and fewer commits cost less time.
+BACKFILL_BATCH = 8
+
+
 def backfill(
     spark: SparkSession,
     src: TripSources,
     wh: Warehouse,
-    batch_size: int | None = None,
+    batch_size: int | None = BACKFILL_BATCH,
     max_drops: int | None = None,
     landed_until=None,
 ) -> DataFrame:
@@ -353,26 +365,22 @@ def backfill(
     ``landed_until`` ignores drops landed later. Returns the progress log: one
     row per handled drop with its status and, for failures, the reason.
     """
-    done = {r["drop_id"] for r in read_progress(spark, wh).select("drop_id").collect()}
-    plan = [r for r in drop_plan(src, landed_until=landed_until) if r["drop_id"] not in done]
-    if max_drops is not None:
-        plan = plan[:max_drops]
-    load_drops(spark, src, wh, plan, batch_size=batch_size)
+    load_drops(spark, src, wh, pending_drops(spark, src, wh, landed_until=landed_until, max_drops=max_drops), batch_size=batch_size)
     return read_progress(spark, wh)
 
 
 def read_mark(spark: SparkSession, wh: Warehouse):
-    """The landing time up to which every drop has been handled, or None."""
-    try:
-        rows = spark.read.parquet(wh.mark).collect()
-    except AnalysisException:
-        return None
-    return rows[0]["landed_at"] if rows else None
-
+    """The landing time up to which every drop has been handled, or None.
 
-def _write_mark(spark: SparkSession, wh: Warehouse, landed_at) -> None:
-    schema = T.StructType([T.StructField("landed_at", T.TimestampNTZType())])
-    spark.createDataFrame([(landed_at,)], schema).coalesce(1).write.mode("overwrite").parquet(wh.mark)
+    Follows from the progress log, which backfills and ingests share. There is
+    one row per landed drop.
+    """
+    mark = None
+    for r in sorted(read_progress(spark, wh).collect(), key=lambda r: (r["landed_at"], r["drop_id"])):
+        if r["status"] == "failed":
+            break
+        mark = r["landed_at"]
+    return mark
 
 
 def ingest_new_drops(
@@ -383,26 +391,16 @@ def ingest_new_drops(
     max_drops: int | None = None,
     rebuild: bool = True,
 ) -> DataFrame:
-    """Load drops landed after the mark (or ``since``), then rebuild the marts and check them.
+    """Load landed drops that no earlier run has finished, then rebuild the marts and check them.
 
-    Each drop commits alone and moves the mark forward; a drop without rows
-    is reported and holds the mark before it, so the next run retries it.
-    Returns the loaded trip table.
+    Without any earlier run, ``since`` leaves out drops landed up to that time;
+    later runs keep to that limit. Each drop commits alone. A drop without rows is
+    reported and tried again by the next run. Returns the loaded trip table.
     """
-    mark = since if since is not None else read_mark(spark, wh)
-    plan = drop_plan(src, landed_after=mark)
-    if max_drops is not None:
-        plan = plan[:max_drops]
-    state = {"blocked": False}
-
-    def advance(entries: list[tuple[Row, str, str | None]]) -> None:
-        for r, status, _ in entries:
-            if status == "failed":
-                state["blocked"] = True
-            if not state["blocked"]:
-                _write_mark(spark, wh, r["landed_at"])
-
-    outcomes = load_drops(spark, src, wh, plan, batch_size=1, on_commit=advance)
+    first = read_progress(spark, wh).agg(F.min("landed_at")).first()[0]
+    if since is not None:
+        since += dt.timedelta(microseconds=1)
+    outcomes = load_drops(spark, src, wh, pending_drops(spark, src, wh, since=since or first, max_drops=max_drops), batch_size=1)
     for r, status, reason in outcomes:
         if status == "failed":
             log.warning("drop %s (%s) skipped: %s", r["drop_id"], r["data_month"], reason)
@@ -448,9 +446,7 @@ def build_models(spark: SparkSession, wh: Warehouse, zones: DataFrame) -> DataFr
     fct = publish_view(read_fact(spark, wh), "fct_trips")
     publish_table(_with_month_partitions(models.monthly_summary(fct)), wh.agg, partition_by=PARTITION_COLUMNS)
     summary = publish_view(read_summary(spark, wh), "agg_trips_monthly")
-    # The fact table was just written from the staging rows, so its rows are the
-    # view's rows: staging and fact checks read the stored table once.
-    return quality.run_checks(fct, None, summary)
+    return quality.run_checks(staged, fct, summary)
 
 
 def monthly_run(spark: SparkSession, src: TripSources, ym: str, wh: Warehouse) -> DataFrame:
@@ -487,7 +483,7 @@ def refresh_monthly_summary(spark: SparkSession, wh: Warehouse, months: list[str
 def write_quarantine(raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Write every rejected raw row to the quarantine table, partitioned by data month."""
     rejected = audits.quarantine(raw)
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("data_month").parquet(
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("data_month").parquet(
         wh.quarantine
     )
     return read_quarantine(raw.sparkSession, wh)

@@ -8,6 +8,7 @@ folder of its own, for development and tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,7 +30,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tri
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only in local mode."""
+    """The session's checkpoint directory; a fresh local folder only where all work runs in one process."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -37,7 +38,7 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

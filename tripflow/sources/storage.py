@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import parse_month
 from tripflow.schema import PARTITION_COLUMNS
+from tripflow.session import new_run_dir
 
 
 def month_dir(root: str, year: int, month: int) -> str:
@@ -48,12 +49,6 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
-def write_month(df: DataFrame, root: str, ym: str) -> None:
-    """Overwrite the month's partition folder with ``df``; other months stay untouched."""
-    y, m = parse_month(ym)
-    df.drop(*[c for c in PARTITION_COLUMNS if c in df.columns]).write.mode("overwrite").parquet(month_dir(root, y, m))
-
-
 def clear_months(spark: SparkSession, root: str, months: Iterable[tuple[int, int]], like: DataFrame) -> None:
     """Leave the given months present but empty (schema kept from ``like``)."""
     empty = like.drop(*[c for c in PARTITION_COLUMNS if c in like.columns]).limit(0)
@@ -61,46 +56,39 @@ def clear_months(spark: SparkSession, root: str, months: Iterable[tuple[int, int
         empty.write.mode("overwrite").parquet(month_dir(root, y, m))
 
 
-def replace_months(df: DataFrame, root: str, empty_months: Iterable[tuple[int, int]] = ()) -> int:
+def replace_months(df: DataFrame, root: str, months: Iterable[tuple[int, int]] = ()) -> int:
     """Replace every month present in ``df`` (by its year/month columns) in one commit.
 
-    ``empty_months`` are months the caller knows receive no rows but must end
-    up replaced; they are cleared. Returns the number of rows written.
+    ``months`` are those that must end up replaced even if ``df`` has no rows of
+    them; such a month is cleared. Returns the number of rows written.
     """
+    months = sorted(set(months))
+    counts = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"rows_{y}_{m}") for y, m in months]
     obs = Observation("replace_months")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *counts)
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
-    empty = sorted(set(empty_months))
+    written = obs.get
+    empty = [(y, m) for y, m in months if not written[f"rows_{y}_{m}"]]
     if empty:
         clear_months(df.sparkSession, root, empty, df)
-    return int(obs.get["rows"])
+    return int(written["rows"])
 
 
 def replace_month(df: DataFrame, root: str, ym: str) -> int:
-    """Replace exactly one month of a partitioned table with ``df``'s rows of that month.
+    """Replace exactly one month of a partitioned table with ``df``.
 
-    Rows whose year/month differ from ``ym`` are rejected so that folder and
-    content always agree. Returns the number of rows loaded.
+    A row whose year or month differs from ``ym`` fails the write before it is
+    committed, so the table keeps its old state. Returns the number of rows.
     """
     y, m = parse_month(ym)
-    rows = df.where((F.col("year") == y) & (F.col("month") == m))
-    obs = Observation("replace_month")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
-    written = int(obs.get["rows"])
-    if written == 0:
-        clear_months(df.sparkSession, root, [(y, m)], df)
-    return written
+    own = F.coalesce((F.col("year") == y) & (F.col("month") == m), F.lit(False))
+    checked = F.when(own, F.col("year")).otherwise(F.raise_error(F.lit(f"row of another month than {ym}")))
+    return replace_months(df.withColumn("year", checked), root, [(y, m)])
 
 
 def delete_month(spark: SparkSession, root: str, ym: str) -> None:
@@ -122,7 +110,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_table(df: DataFrame, root: str, name: str | None = None, partition_by: Iterable[str] = ()) -> DataFrame:
     """Replace the whole table at ``root`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
@@ -131,3 +119,14 @@ def publish_table(df: DataFrame, root: str, name: str | None = None, partition_b
     if name:
         out.createOrReplaceTempView(name)
     return out
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read back.
+
+    Cuts the lineage: a lost executor costs only the tasks that it ran, and
+    several readers do not compute the same rows again.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

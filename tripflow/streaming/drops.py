@@ -164,11 +164,10 @@ class MonthReplacingSink:
             .where(F.col("drop_id").isin([r["drop_id"] for r in plan]))
             .select(*LOADED_COLUMNS, *PARTITION_COLUMNS)
         )
-        present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
-        replace_months(rows, f.loaded, empty_months=[m for m in months if m not in present])
-        self._derived(spark, months, present)
+        replace_months(rows, f.loaded, months)
+        self._derived(spark, months)
 
-    def _derived(self, spark: SparkSession, months: list[tuple[int, int]], present: set[tuple[int, int]]) -> None:
+    def _derived(self, spark: SparkSession, months: list[tuple[int, int]]) -> None:
         """Rebuild the per-month outputs of every touched month in one commit each."""
         f = self.folders
         keys = [y * 100 + m for y, m in months]
@@ -177,9 +176,8 @@ class MonthReplacingSink:
             staged = models.stage(loaded.select(*LOADED_COLUMNS), self.zones)
             counts = window_counts(staged).withColumns(
                 {"year": F.year("window_start").cast("int"), "month": F.month("window_start").cast("int")}
-            ).checkpoint()
-            with_rows = {(r["year"], r["month"]) for r in counts.select("year", "month").distinct().collect()}
-            replace_months(counts, f.windows, empty_months=[m for m in months if m not in with_rows])
+            )
+            replace_months(counts, f.windows, months)
         if self.vendor_totals:
             partial = loaded.groupBy("year", "month", "vendor_id").agg(
                 F.count(F.lit(1)).alias("trips"),
@@ -187,7 +185,7 @@ class MonthReplacingSink:
                 F.sum("total_amount").alias("revenue"),
                 F.max("pickup_datetime").alias("last_pickup"),
             )
-            replace_months(partial, f.vendor_partials, empty_months=[m for m in months if m not in present])
+            replace_months(partial, f.vendor_partials, months)
 
 
 def window_counts(staged: DataFrame, minutes: int = 15) -> DataFrame:
