@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, decontamination, minhash_dedup, pii, toxicity
-from tripflow.llm.common import read, stored
+from tripflow.llm.common import read
+from tripflow.sources.storage import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

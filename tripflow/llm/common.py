@@ -1,4 +1,4 @@
-"""Steps that several text operators share: reading, storing, and grouping linked ids."""
+"""Steps that several text operators share: reading tables, and cutting batches to size."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tripflow.session import new_run_dir
 
 #: Texts are worked on in pieces of about this many bytes, so a task's memory does not follow its partition.
 PIECE_BYTES = 4 << 20
@@ -20,17 +17,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Cuts the lineage: a lost executor costs only the tasks that it ran, and
-    several readers do not compute the same rows again.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
@@ -41,31 +27,3 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYT
             upto = max(at + 1, int(ends.searchsorted(before + most, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of undirected links ``(a, b)``.
-
-    Returns ``(node, component)`` for every linked node, ``component`` being
-    the smallest node that it reaches. Alternates two steps until nothing
-    changes: every node tells its larger neighbours, then its smaller ones,
-    about the smallest node that it knows. The number of links never grows,
-    and hubs are split by adaptive joins, since no step gathers a node's links.
-    """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    links, before = stored(links, "links"), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                links.select("low", "low").distinct()
-            )
-        before = state
-        both = links.union(links.select("low", "high"))
-        least = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        up = both.join(least, both.high == least.node).where("low > node").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        up = up.distinct()
-        root = up.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-        down = up.join(root, up.high == root.node).select(F.explode(F.array(F.struct("high", "least"), F.struct(F.col("low").alias("high"), "least"))))
-        links = stored(down.select("col.high", F.col("col.least").alias("low")).where("high <> low").distinct(), "links")

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import components, read, stored
+from tripflow.llm.common import read
 from tripflow.llm.hashing import BASE, U64, mix
+from tripflow.operators.graph import components
+from tripflow.sources.storage import stored
 
 #: Vectors at the threshold of 0.9 share a bucket of some table with probability 0.97, at 0.95 almost surely.
 TABLES, PROJECTIONS, STEP = 40, 8, 1.45

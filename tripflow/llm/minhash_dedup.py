@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import components, pieces, read, stored
+from tripflow.llm.common import pieces, read
 from tripflow.llm.hashing import BASE, SPACED, U64, mix, words
+from tripflow.operators.graph import components
+from tripflow.sources.storage import stored
 
 SHINGLE_WORDS = 5
 #: Two documents whose sets overlap by exactly the threshold of 0.75 miss all 32 bands of 4 bins once in 200,000 times.

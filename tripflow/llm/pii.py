@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import read, stored
+from tripflow.llm.common import read
+from tripflow.sources.storage import stored
 
 #: Rules by kind, in the order of reports. Repeats are possessive and runs are
 #: entered at their start only, which changes no match and keeps long runs linear.

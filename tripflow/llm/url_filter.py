@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import read, stored
+from tripflow.llm.common import read
+from tripflow.sources.storage import stored
 
 #: (verdict, host, beginning of the path)
 RULES = (
