@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, quality, reports
+from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, monitoring, quality, reports
 from tripflow.plans import runs
 from tripflow.schema import LOADED_COLUMNS, SUMMARY_KEYS
 from tripflow.session import new_run_dir
@@ -325,3 +325,32 @@ def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
     """For each republished drop: cleaned rows and revenue against the drop it supersedes."""
     src = read_sources(spark, root)
     return audits.revision_impact(loading.cleaned_drops(src, src.trip_drops, extra=("drop_id",)), src.trip_drops)
+
+
+# ------------------------------------------------------------ monitoring
+
+
+def charge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and vendor, loaded trips whose total differs from the sum of their charges."""
+    return monitoring.charge_reconciliation(loaded_trips(spark, root))
+
+
+def late_arrival_lag_by_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop, how late its rows of the month before arrive."""
+    src, raw = _raw(spark, root)
+    return monitoring.late_arrival_lag(raw, src.trip_drops)
+
+
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the most trips under way at one moment and when."""
+    return monitoring.peak_trips_in_progress(fact_rows(spark, root))
+
+
+def zone_pair_fare_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of the median fare per directed zone pair."""
+    return monitoring.zone_pair_fare_drift(fact_rows(spark, root))
+
+
+def zone_demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily demand table for training and return it read back."""
+    return stored(monitoring.zone_demand_features(fact_rows(spark, root)), "zone-demand")
