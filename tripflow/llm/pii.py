@@ -194,8 +194,8 @@ def redact(documents: DataFrame) -> DataFrame:
     spans = spans.where("stop > upto").select("text_id", F.struct(F.greatest("start", "upto").alias("start"), "stop", "upto", "kind").alias("span"))
     spans = spans.groupBy("text_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     clean = F.expr(
-        "concat(array_join(transform(spans, s -> concat(substring(text, int(s.upto) + 1, int(s.start - s.upto)), "
-        "'[', upper(s.kind), ']')), ''), substring(text, int(element_at(spans, -1).stop) + 1))"
+        "concat(array_join(transform(p.spans, s -> concat(substring(d.text, int(s.upto) + 1, int(s.start - s.upto)), "
+        "'[', upper(s.kind), ']')), ''), substring(d.text, int(element_at(p.spans, -1).stop) + 1))"
     )
-    rows = documents.withColumn("text_id", F.xxhash64("text")).join(spans.withColumnRenamed("text_id", "spans_of"), F.col("text_id") == F.col("spans_of"), "left")
-    return rows.withColumn("text", F.coalesce(clean, "text")).select(documents.columns)
+    rows = documents.alias("d").join(spans.alias("p"), F.xxhash64("d.text") == F.col("p.text_id"), "left")
+    return rows.select(*[F.coalesce(clean, "d.text").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])

@@ -69,9 +69,12 @@ def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_machine(rows: np.ndarray, numbers: np.ndarray, labels: np.ndarray, epochs: int = 40, seed: int = 7) -> Machine:
-    """Choose terms by their association with the label, then fit by gradient steps on small batches."""
+    """Choose terms by their association with the label, then fit by gradient steps on small batches.
+
+    Without examples of both labels every text gets the share of toxic ones, and without any example none is toxic.
+    """
     count, positive = len(labels), int(labels.sum())
-    prior = float(np.log((positive + 0.5) / (count - positive + 0.5)))
+    prior = float(np.log((positive + 0.5) / (count - positive + 1)))
     seen = np.bincount(numbers, minlength=1 << TERM_BITS)
     toxic = np.bincount(numbers[labels[rows] == 1], minlength=1 << TERM_BITS)
     expected = seen * (positive / max(count, 1))

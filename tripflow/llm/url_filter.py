@@ -50,8 +50,8 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Distinct ``name``s with their most likely ``words``.
 
     ``counts`` gives ``word`` and ``n``. Only parts that occur as words anywhere
-    are looked up, by a join, so no dictionary is sent to the workers. Letters
-    that no word covers stay single at a cost that no known word reaches.
+    are looked up, by a join, so no dictionary is sent to the workers. A name
+    that words do not cover whole stays one word.
     """
     size = F.length("name")
     at = names.select("name", F.explode(F.sequence(F.lit(1), size)).alias("at"))
@@ -71,7 +71,9 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
         "struct(element_at(best, s.at + 1).at - 1 AS at, concat(array(substring(name, element_at(best, s.at + 1).at, "
         "s.at - element_at(best, s.at + 1).at + 1)), s.words) AS words)), s -> s.words)"
     )
-    return names.where(size > 0).join(known, "name", "left").withColumn("best", best).select("name", back.alias("words"))
+    return names.where(size > 0).join(known, "name", "left").withColumn("best", best).select(
+        "name", F.when(F.exists(back, lambda w: F.length(w) == 1), F.array("name")).otherwise(back).alias("words")
+    )
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
@@ -85,9 +87,10 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("matched", matching_rule(F.col("host"), F.col("path")))
     urls = rows.select("host", "path").distinct().withColumn("url_id", F.xxhash64("host", "path"))
     name = F.explode(F.split(F.concat_ws("/", F.regexp_replace("host", r"^(?:www|m|blog)\.|\.[a-z]+$", ""), F.lower("path")), "[^a-z]+"))
-    names = stored(urls.select("url_id", name.alias("name")).where("name <> ''").distinct(), "url-names")
+    names = stored(urls.select("url_id", "host", name.alias("name")).where("name <> ''").distinct(), "url-names")
     seeds = names.sparkSession.createDataFrame([(w, 5) for w in BLOCK_WORDS], "word string, n long")
-    counts = names.where(f"length(name) <= {LONGEST_WORD}").groupBy(F.col("name").alias("word")).agg(F.count("*").alias("n"))
+    counts = names.where(f"length(name) BETWEEN 2 AND {LONGEST_WORD}").select("host", "name").distinct()
+    counts = counts.groupBy(F.col("name").alias("word")).agg(F.count("*").alias("n")).where("n > 1")  # one host's own name is no word
     counts = stored(counts.union(seeds).groupBy("word").agg(F.sum("n").alias("n")), "url-words")
     split = split_names(names.select("name").distinct(), counts)
     words = stored(names.join(split, "name").select("url_id", F.explode("words").alias("word")), "split-urls")
