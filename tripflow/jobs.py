@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, monitoring, quality, reports
-from tripflow.plans import runs
+from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, monitoring, quality, reports, revisions
+from tripflow.plans import landing, marts, runs
 from tripflow.schema import LOADED_COLUMNS, SUMMARY_KEYS
 from tripflow.session import new_run_dir
 from tripflow.sources.storage import publish_table, publish_view, read_partition, stored
@@ -327,6 +327,36 @@ def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
     return audits.revision_impact(loading.cleaned_drops(src, src.trip_drops, extra=("drop_id",)), src.trip_drops)
 
 
+def revision_impact_on_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per republished month, how the current drop changes every measure of the monthly summary."""
+    src = read_sources(spark, root)
+    versions = revisions.republished_versions(src.trip_drops, drop_row_counts(src))
+    return revisions.summary_changes(*[loading.cleaned_drops(src, drops) for drops in versions], src.taxi_zones)
+
+
+def fare_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose fare or total a republished drop amended, with the difference to settle."""
+    src, raw = _raw(spark, root)
+    return revisions.fare_corrections(raw, src.trip_drops)
+
+
+def load_verified_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Load each month's last drop that arrived with all rows its publisher declared; report every drop."""
+    manifests = spark.read.parquet(f"{root.rstrip('/')}/drop_manifests.parquet")
+    return landing.load_verified_drops(spark, read_sources(spark, root), manifests, _warehouse(spark, "verified"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, give its tables lasting names, and store the six reports from those names alone."""
+    src = read_sources(spark, root)
+    wh = _warehouse(spark, "reports")
+    runs.backfill(spark, src, wh)
+    runs.build_models(spark, wh, runs.seed_zone_lookup(spark, src.taxi_zones, wh))
+    database = wh.root.rsplit("/", 1)[-1].replace("-", "_")
+    marts.publish_marts(spark, wh, database)
+    return marts.publish_reports(spark.newSession(), database)
+
+
 # ------------------------------------------------------------ monitoring
 
 

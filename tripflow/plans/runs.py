@@ -99,6 +99,11 @@ class Warehouse:
         """The log of drops handled by backfills and ingests."""
         return self._path("state", "drop_progress")
 
+    @property
+    def names(self) -> str:
+        """Tables that other sessions read by name."""
+        return self._path("names")
+
     @property
     def models(self) -> str:
         """Saved models."""
@@ -267,7 +272,8 @@ def pending_drops(
     return [Row(**{**r.asDict(), "superseded": r["raw_rows"] > 0 and last[r["data_month"]] != r["drop_id"]}) for r in pending]
 
 
-def _record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str | None]]) -> None:
+def record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str | None]]) -> None:
+    """Append the outcome of each drop (its plan row, status and reason) to the progress log."""
     now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     rows = [(r["drop_id"], r["data_month"], r["landed_at"], status, reason, now) for r, status, reason in entries]
     if rows:
@@ -292,7 +298,7 @@ def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
     return df.repartition(len(batch) * spread, "year", "month", salt)
 
 
-def _load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
+def load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
     """Clean a batch of drops into processed partitions, then reload those months."""
     ids = spark.createDataFrame([(r["drop_id"],) for r in batch], "drop_id long")
     drops = src.trip_drops.join(ids, "drop_id", "left_semi")
@@ -325,8 +331,8 @@ def load_drops(
 
     def commit() -> None:
         if batch:
-            _load_batch(spark, src, wh, batch)
-        _record(spark, wh, pending)
+            load_batch(spark, src, wh, batch)
+        record(spark, wh, pending)
         outcomes.extend(pending)
         pending.clear()
         batch.clear()
