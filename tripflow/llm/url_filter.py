@@ -92,7 +92,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     counts = names.where(f"length(name) BETWEEN 2 AND {LONGEST_WORD}").select("host", "name").distinct()
     counts = counts.groupBy(F.col("name").alias("word")).agg(F.count("*").alias("n")).where("n > 1")  # one host's own name is no word
     counts = stored(counts.union(seeds).groupBy("word").agg(F.sum("n").alias("n")), "url-words")
-    split = split_names(names.select("name").distinct(), counts)
+    split = stored(split_names(names.select("name").distinct(), counts), "name-words")  # so that the join may split a very common name
     words = stored(names.join(split, "name").select("url_id", F.explode("words").alias("word")), "split-urls")
 
     listed = words.groupBy("url_id").agg(F.max(F.col("word").isin(BLOCK_WORDS)).alias("listed"))
