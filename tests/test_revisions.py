@@ -117,3 +117,13 @@ def test_landed_files_load_restore_and_publish(spark):
         assert totals["report_trips_per_month"] == (2, 3.0)
         assert totals["report_vendor_tips"] == (1, 30.5)
         assert later.table("made_up_trips.report_busiest_zones").first()["pu_zone"] == "Quay"
+
+
+def test_reload_matches_columns_by_name(spark):
+    src, wh = sources(spark, {1: ("2024-01", [trip(0), trip(1)])}), runs.Warehouse(new_run_dir(spark, "by-name"))
+    rows = cleaned_drops(src, src.trip_drops)
+    renamed = rows.select(*[F.col(c).alias(c.upper()) for c in reversed(rows.columns[:-2]) if c != "airport_fee"], "year", "month")
+    renamed.write.partitionBy("year", "month").parquet(wh.processed)
+    assert runs.reload_month(spark, "2024-01", wh)[0] == 2
+    got = runs.read_loaded(spark, wh)
+    assert got.exceptAll(rows.withColumn("airport_fee", F.lit(None).cast("double"))).isEmpty()

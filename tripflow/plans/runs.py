@@ -31,6 +31,7 @@ from tripflow.operators.loading import cleaned_drops
 from tripflow.schema import (
     FACT_COLUMNS,
     LOADED_COLUMNS,
+    LOADED_SCHEMA,
     PARTITION_COLUMNS,
     PUBLISHER_SCHEMA,
     REQUIRED_COLUMNS,
@@ -173,12 +174,13 @@ def transform_month(spark: SparkSession, src: TripSources, ym: str, wh: Warehous
 def reload_month(spark: SparkSession, ym: str, wh: Warehouse) -> tuple[int, int]:
     """Replace the month in the loaded table with its processed partition's files.
 
+    Columns match by name, ignoring case; one that the files lack is NULL.
     Returns (rows loaded, files loaded).
     """
     y, m = parse_month(ym)
     part = read_partition(spark, wh.processed, ym)
     files = part.select(F.col("_metadata.file_path")).distinct().count()
-    rows = replace_month(part.select(*LOADED_COLUMNS, *PARTITION_COLUMNS), wh.loaded, ym)
+    rows = replace_month(conform(part, LOADED_SCHEMA, keep=tuple(PARTITION_COLUMNS)), wh.loaded, ym)
     log.info("reloaded %s: %d rows from %d files", ym, rows, files)
     return rows, files
 
