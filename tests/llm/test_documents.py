@@ -56,6 +56,19 @@ def test_near_duplicates_find_edited_copies_of_one_text(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    """Unlike texts fill every large bucket, and yet each edited copy finds its original."""
+    template = prose(4, 254)
+    texts = []
+    for i in range(300):
+        own = [f"own{i}x{k}" for k in range(46)]
+        texts.append((i, f"{template} {' '.join(own)}"))
+        if i % 3 == 0:
+            texts.append((300 + i, f"{template} {' '.join(own[:6])} {' '.join(f'new{i}x{k}' for k in range(40))}"))
+    got = {r.doc_id: r.component_id for r in minhash_dedup.similar_documents(frame(spark, texts)).collect()}
+    assert got == {i: i % 300 for i, _ in texts}
+
+
 def test_passages_of_a_benchmark(spark):
     items = [(1, prose(50, 30)), (2, "kora tisi bano"), (3, None), (4, " "), (5, prose(51, 10)), (5, prose(51, 10))]
     shared = " ".join(prose(50, 30).split()[7:20])

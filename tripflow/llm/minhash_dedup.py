@@ -4,13 +4,15 @@ Each document's set of five-word shingles is sketched in one pass: the hash
 range is cut into bins, each bin keeps its smallest hash, and an empty bin
 takes the value of another one that a fixed random order names. Sketches are
 cut into bands; documents that agree on a band are candidates. Within such a
-bucket only star-shaped pairs to one centre are made, so their number follows
-the bucket's size and not its square. Candidates are confirmed on full sets.
+bucket star-shaped pairs to one centre are made first, so their number follows
+the bucket's size and not its square. What large buckets still hold apart then
+meets by its rarest shingles, of which similar sets always share one.
+Candidates are confirmed on full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ BINS = BANDS * BINS_PER_BAND
 PERCENT = 75
 #: Buckets of this many distinct sets may be compared member by member.
 SMALL_BUCKET = 8
+#: Places in which shingles are counted to tell rare from common ones. Their number changes the work, never the result.
+PLACES_BITS = 18
+#: Groups of shingles that are searched together, and pairs that are looked at in one step.
+SHINGLE_GROUPS, GROUP_ROWS, STEP_PAIRS = 1024, 100_000, 1 << 20
 
 #: For every bin, the order in which it asks the others when it is empty.
 _DONORS = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -129,7 +135,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
 
     links = _confirmed(members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
     groups = stored(components(links), "groups")
-    for choose in (_hub_pairs, _near_pairs):
+    for choose in (_hub_pairs, _near_pairs, lambda apart, _links: _rare_pairs(apart, sets, percent)):
         apart = _unsettled(members, groups)
         if apart.isEmpty():
             break
@@ -170,7 +176,7 @@ def _hub_pairs(apart: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _near_pairs(apart: DataFrame, _links: DataFrame) -> DataFrame:
-    """What is left: in small buckets all members of different groups, in others a centre that each bucket draws anew.
+    """In small buckets all members of different groups, in others a centre that each bucket draws anew.
 
     Similar documents meet in about ten buckets, and so with as many centres.
     """
@@ -185,6 +191,90 @@ def _near_pairs(apart: DataFrame, _links: DataFrame) -> DataFrame:
     return pairs.union(star.select(F.least("node", "centre.node"), F.greatest("node", "centre.node"))).distinct()
 
 
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(U64) >> U64(64 - PLACES_BITS)).astype(np.int64)
+
+
+def _place_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << PLACES_BITS, np.int64)
+    for batch in batches:
+        total += np.bincount(_places(batch.column("hashes").flatten().to_numpy()), minlength=len(total))
+    place = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(place.astype(np.int32)), pa.array(total[place])], names=["place", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int) -> Callable:
+    """For each set its rarest shingles: so many that a similar set must hold one of them among its own rarest."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, hashes in enumerate(batch.column("hashes")):
+                value = hashes.values.to_numpy()
+                count = counts[_places(value)]
+                first = np.lexsort((value, count))[: len(value) + percent * -len(value) // 100 + 1]
+                at = np.flatnonzero(count[first] > 1)  # others are in no second set
+                found.append((np.full(len(at), row), np.full(len(at), len(value)), at, value[first[at]]))
+            if found:
+                row, size, at, value = (np.concatenate(x) for x in zip(*found))
+                own = [batch.column(c).take(pa.array(row)) for c in ("node", "component")]
+                yield pa.record_batch([*own, *map(pa.array, (size, at, value))], names=["node", "component", "size", "at", "shingle"])
+
+    return run
+
+
+def _meeting(percent: int) -> Callable:
+    """Pairs of different groups that share a rare shingle and can overlap enough by what follows it in both."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("shingle", "ascending"), ("component", "ascending")])
+        node, component, size, at, shingle = (group.column(c).to_numpy() for c in ("node", "component", "size", "at", "shingle"))
+        new = np.r_[True, shingle[1:] != shingle[:-1]]
+        part = np.flatnonzero(new | np.r_[True, component[1:] != component[:-1]])
+        new = np.flatnonzero(new)
+        rows = np.arange(len(node))
+        low, high = new[new.searchsorted(rows, "right") - 1], np.r_[new, len(node)][new.searchsorted(rows, "right")]
+        inner, outer = part[part.searchsorted(rows, "right") - 1], np.r_[part, len(node)][part.searchsorted(rows, "right")]
+        # the smaller set of a pair must have enough left for one of its own size
+        a = np.flatnonzero(((100 + percent) * (size - at) >= 2 * percent * size) & (high - low > outer - inner))
+        upto = np.cumsum((high - low - outer + inner)[a])
+        pairs, begin = [np.zeros((0, 2), np.int64)], 0
+        while begin < len(a):
+            done = upto[begin - 1] if begin else 0
+            end = max(begin + 1, int(upto.searchsorted(done + STEP_PAIRS, "right")))
+            x = np.repeat(a[begin:end], np.diff(upto[begin:end], prepend=done))
+            y = low[x] + np.arange(len(x)) - (np.r_[done, upto[begin : end - 1]] - done).repeat(np.diff(upto[begin:end], prepend=done))
+            y += np.where(y >= inner[x], outer[x] - inner[x], 0)
+            left = np.minimum(size[x] - at[x], size[y] - at[y])
+            good = (size[x] <= size[y]) & ((100 + percent) * left >= percent * (size[x] + size[y]))
+            pairs.append(np.unique(np.sort(np.stack([node[x[good]], node[y[good]]], axis=1), axis=1), axis=0))
+            begin = end
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return run
+
+
+def _rare_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups in large buckets that can be similar.
+
+    Shingles have one common order, rare ones first. Two sets that overlap by
+    three quarters share one within the first quarter of each, so text that many
+    documents have in common brings no unlike ones together.
+    """
+    large = apart.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET)
+    nodes = apart.join(large, "bucket", "left_semi").select("node", "component").distinct()
+    left = stored(sets.join(nodes, "node"), "large-buckets")
+    found = left.select("hashes").mapInArrow(_place_counts, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << PLACES_BITS, np.int64)
+    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    rare = left.select("node", "component", "hashes").mapInArrow(
+        _rarest(counts, percent), "node long, component long, size long, at long, shingle long"
+    )
+    groups = SHINGLE_GROUPS + int(counts.sum()) // GROUP_ROWS
+    return rare.groupBy(F.pmod("shingle", F.lit(groups))).applyInArrow(_meeting(percent), "a long, b long").distinct()
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one to keep."""
     return similar_documents(read(spark, root, "documents"))
