@@ -18,6 +18,11 @@ def test_main_text_of_a_host(spark):
     assert got == {i: f"Title {i}\n\nCafé a b c\n\n{long.strip()}" for i in range(3)} | {7: "", 8: "", 9: "plain < text"}
 
 
+def test_less_than_signs_after_the_last_tag():
+    for page, text in [("a < b and c <= d", "a < b and c <= d"), ("<p>x</p>1 < 2 <a href='", "x\n\n1 < 2"), ("a <3 b </di", "a <3 b"), ("a <!-- b", "a")]:
+        assert html_text.main_text(list(html_text.blocks(page)), None) == text
+
+
 def test_rules_and_words_of_urls(spark):
     urls = ["HTTP://Example.ORG/es/1", "http://a.example.org/en/12?x", "http://b.org", "http://b.org/", "http://x.com/de/", "nothing", None]
     urls += [f"http://cheap{w}.example.net/en/{i}" for i, w in enumerate(["pills", "news", "pills"])] + [f"http://news{i}.example.net/" for i in range(20)]

@@ -37,6 +37,8 @@ ASIDE_WORDS = re.compile(
 )
 BLOCKS |= ASIDE_TAGS | {"header"}
 SPACE = re.compile(r"\s+")
+#: Where a tag begins that the page does not finish; any other "<" is a plain character.
+UNFINISHED = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -89,7 +91,7 @@ def blocks(html: str) -> Iterator[Block]:
             name = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.lower()).split())[:3]])
             paths = (*paths, f"{paths[-1] if paths else ''}/{name}")
         stack.append((tag, aside, paths))
-    text.append(html[at:].partition("<")[0] if "<" in html[at:] else html[at:])
+    text.append(UNFINISHED.split(html[at:], maxsplit=1)[0])
     yield from block()
 
 
