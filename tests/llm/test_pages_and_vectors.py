@@ -18,6 +18,16 @@ def test_main_text_of_a_host(spark):
     assert got == {i: f"Title {i}\n\nCafé a b c\n\n{long.strip()}" for i in range(3)} | {7: "", 8: "", 9: "plain < text"}
 
 
+def test_title_and_lead_beside_the_body_of_an_article():
+    long = "words in a paragraph " * 20
+    for outer, inner, more in [("article", "div", "<div class=share>Tell others</div>"), ("article", "section", ""), ("div", "div", "")]:
+        body = f"<{inner} class=body><div><p>{long}</p></div><p>{long}</p></{inner}>"
+        page = f"<body><nav>Home</nav><{outer} class=post><h1>Title</h1><p>Lead</p>{body}{more}</{outer}><div><p>Other</p></div><footer>(c)</footer></body>"
+        found = list(html_text.blocks(page))
+        scores = html_text.container_scores(found)
+        assert html_text.main_text(found, max(scores, key=scores.get)) == "\n\n".join(["Title", "Lead", long.strip(), long.strip()])
+
+
 def test_less_than_signs_after_the_last_tag():
     for page, text in [("a < b and c <= d", "a < b and c <= d"), ("<p>x</p>1 < 2 <a href='", "x\n\n1 < 2"), ("a <3 b </di", "a <3 b"), ("a <!-- b", "a")]:
         assert html_text.main_text(list(html_text.blocks(page)), None) == text

@@ -47,10 +47,11 @@ class Block(NamedTuple):
     text: str
     linked: int
     paths: tuple[str, ...]
+    aside: bool
 
 
 def blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page in order, without those in menus, notices, forms, comments and the like."""
+    """The blocks of a page in order; those in menus, notices, forms, comments and the like are marked as aside."""
     stack: list[tuple[str, bool, tuple[str, ...]]] = [("", False, ())]  # tag, whether aside, container paths
     text: list[str] = []
     linked = at = 0
@@ -58,8 +59,8 @@ def blocks(html: str) -> Iterator[Block]:
     def block() -> Iterator[Block]:
         nonlocal linked
         found = SPACE.sub(" ", unescape("".join(text))).strip()
-        if found and not stack[-1][1]:
-            yield Block(found, min(linked, len(found)), stack[-1][2])
+        if found:
+            yield Block(found, min(linked, len(found)), stack[-1][2], stack[-1][1])
         text.clear()
         linked = 0
 
@@ -99,21 +100,40 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     """Text outside links of each container path; what lies deeper counts less, so the closest one wins."""
     scores: dict[str, float] = {}
     for b in found:
-        weight = float(len(b.text) - 2 * b.linked)
-        for path in reversed(b.paths):
+        weight = 0.0 if b.aside else float(len(b.text) - 2 * b.linked)
+        for path in reversed(b.paths if weight else ()):
             scores[path] = scores.get(path, 0.0) + weight
             weight *= 0.7
     return scores
 
 
+def widened(found: list[Block], path: str) -> str:
+    """The outermost container around ``path`` that still belongs to the article.
+
+    Titles and leads often stand beside the container with most of the text.
+    What a wider container adds must be mostly outside links, and nothing of it
+    aside, which is how the frame of a page shows. An article element may hold
+    comments and the like; they are left out anyway.
+    """
+    around = next((b.paths[: b.paths.index(path)] for b in found if path in b.paths and not b.aside), ())
+    for outer in around:
+        added = [b for b in found if outer in b.paths and path not in b.paths]
+        article = outer.rpartition("/")[2].split(".")[0] == "article"
+        text = [b for b in added if not b.aside]
+        if (article or len(text) == len(added)) and 2 * sum(b.linked for b in text) <= sum(len(b.text) for b in text):
+            return outer
+    return path
+
+
 def main_text(found: list[Block], path: str | None) -> str:
-    """The blocks inside the container ``path``; where a page has none, inside its own best one."""
-    inside = [b.text for b in found if path in b.paths]
-    if not inside and found:
-        scores = container_scores(found)
-        best = max(sorted(scores), key=scores.__getitem__, default=None)
-        inside = [b.text for b in found if best is None or best in b.paths]
-    return "\n\n".join(inside)
+    """The text of the article around the container ``path``; where a page has none, around its own best one."""
+    text = [b for b in found if not b.aside]
+    if not any(path in b.paths for b in text):
+        scores = container_scores(text)
+        path = max(sorted(scores), key=scores.__getitem__, default=None)
+    if path is not None:
+        path = widened(found, path)
+    return "\n\n".join(b.text for b in text if path is None or path in b.paths)
 
 
 def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
