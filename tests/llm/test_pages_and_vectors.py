@@ -33,6 +33,13 @@ def test_less_than_signs_after_the_last_tag():
         assert html_text.main_text(list(html_text.blocks(page)), None) == text
 
 
+def test_names_with_unknown_parts(spark):
+    names = spark.createDataFrame([("zorvexcasino",), ("casinos",), ("qqpokerzzbets",), ("zzz",)], "name string")
+    counts = spark.createDataFrame([("casino", 5), ("poker", 5), ("bets", 5)], "word string, n long")
+    got = {r.name: r.words for r in url_filter.split_names(names, counts).collect()}
+    assert got == {"zorvexcasino": ["zorvex", "casino"], "casinos": ["casino", "s"], "qqpokerzzbets": ["qq", "poker", "zz", "bets"], "zzz": ["zzz"]}
+
+
 def test_rules_and_words_of_urls(spark):
     urls = ["HTTP://Example.ORG/es/1", "http://a.example.org/en/12?x", "http://b.org", "http://b.org/", "http://x.com/de/", "nothing", None]
     urls += [f"http://cheap{w}.example.net/en/{i}" for i, w in enumerate(["pills", "news", "pills"])] + [f"http://news{i}.example.net/" for i in range(20)]

@@ -50,8 +50,8 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Distinct ``name``s with their most likely ``words``.
 
     ``counts`` gives ``word`` and ``n``. Only parts that occur as words anywhere
-    are looked up, by a join, so no dictionary is sent to the workers. A name
-    that words do not cover whole stays one word.
+    are looked up, by a join, so no dictionary is sent to the workers. Letters
+    that no word covers are joined with their neighbours into one unknown word.
     """
     size = F.length("name")
     at = names.select("name", F.explode(F.sequence(F.lit(1), size)).alias("at"))
@@ -71,9 +71,8 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
         "struct(element_at(best, s.at + 1).at - 1 AS at, concat(array(substring(name, element_at(best, s.at + 1).at, "
         "s.at - element_at(best, s.at + 1).at + 1)), s.words) AS words)), s -> s.words)"
     )
-    return names.where(size > 0).join(known, "name", "left").withColumn("best", best).select(
-        "name", F.when(F.exists(back, lambda w: F.length(w) == 1), F.array("name")).otherwise(back).alias("words")
-    )
+    spaced = F.array_join(F.transform(back, lambda w: F.when(F.length(w) == 1, w).otherwise(F.concat(F.lit(" "), w, F.lit(" ")))), "")
+    return names.where(size > 0).join(known, "name", "left").withColumn("best", best).select("name", F.split(F.trim(spaced), " +").alias("words"))
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
