@@ -63,3 +63,9 @@ def test_vectors_against_all_pairs(spark):
     found = np.array([got[i].n_links for i in range(480)])
     assert (found <= links).all() and found.sum() >= 0.97 * links.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
+
+
+def test_vectors_of_several_lengths_in_one_batch(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 4.0]), (4, [5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(df).collect()} == {0: 0, 1: 1, 2: 1, 3: 0, 4: 4}

@@ -26,19 +26,20 @@ THRESHOLD = 0.9
 BLOCK_ROWS = 1500
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors have a direction, and these at length one in double precision; the rest is left out.
-
-    Vectors of another length than most of the first ones have no direction here.
-    """
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vectors, which ones have a direction, and these at length one in double precision."""
     rows = column.to_pylist()
-    size = next((len(r) for r in rows if r), 0)
-    good = [i for i, r in enumerate(rows) if r and len(r) == size and None not in r]
-    x = np.array([rows[i] for i in good], np.float64).reshape(len(good), size)
-    finite = np.isfinite(x).all(axis=1) & (x != 0).any(axis=1)
-    good, x = np.array(good, np.int64)[finite], x[finite]
-    x = x / np.abs(x).max(axis=1, keepdims=True) if len(x) else x
-    return good, x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+    by_size: dict[int, list[int]] = {}
+    for i, r in enumerate(rows):
+        if r and None not in r:
+            by_size.setdefault(len(r), []).append(i)
+    for good in by_size.values():
+        x = np.array([rows[i] for i in good], np.float64)
+        finite = np.isfinite(x).all(axis=1) & (x != 0).any(axis=1)
+        if finite.any():
+            x = x[finite]
+            x = x / np.abs(x).max(axis=1, keepdims=True)
+            yield np.array(good, np.int64)[finite], x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
 def bucket_keys(x: np.ndarray) -> np.ndarray:
@@ -54,8 +55,7 @@ def bucket_keys(x: np.ndarray) -> np.ndarray:
 
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        good, x = unit_vectors(batch.column("embedding"))
-        if len(good):
+        for good, x in unit_vectors(batch.column("embedding")):
             keys = pa.array(list(bucket_keys(x)), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("vec_id").take(pa.array(good)), pa.array(list(x), pa.list_(pa.float64())), keys], names=["vec_id", "unit", "keys"])
 
@@ -97,7 +97,8 @@ def similar_vectors(embeddings: DataFrame) -> DataFrame:
     ``embeddings`` needs ``vec_id`` (long) and ``embedding`` (array of numbers);
     other columns are ignored. Returns ``vec_id``, ``n_links``, ``component_id``
     and ``kept`` for each row. Vectors that are null, zero or hold null or
-    non-finite numbers are linked with nothing; rows that repeat an id are one vector.
+    non-finite numbers are linked with nothing, and vectors of different lengths
+    not with each other; rows that repeat an id are one vector.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     hashed = stored(rows.dropDuplicates(["vec_id"]).mapInArrow(_hashed, "vec_id long, unit array<double>, keys array<long>"), "vectors")
