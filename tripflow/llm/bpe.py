@@ -15,7 +15,6 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ from tripflow.llm.common import pieces, read
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space before anything but white space always begins a new token, so a long text can be cut there.
 WORD_START = regex.compile(r" (?=\S)")
-#: Encodings of recent words that a worker remembers before it starts over.
-REMEMBERED = 250_000
+#: Encodings of recent words that a task remembers before it starts over.
+REMEMBERED = 100_000
 SLICE = 1 << 16
 
 
@@ -163,9 +162,12 @@ class Merges:
         yield from self._tokens(data, last)
 
 
-@lru_cache(maxsize=2)
 def load_merges(path: str) -> Merges:
-    """The merge list of a tokenizer file, read once per process."""
+    """The merge list of a tokenizer file.
+
+    Each task reads it anew and drops it at its end: workers live on, and what
+    they keep would be missing in later stages.
+    """
     with open(path, encoding="utf-8") as f:
         return Merges(json.load(f))
 
@@ -190,13 +192,11 @@ class Recent(dict):
         return found
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Callable[[str], bytes]:
+def encoder(merges: Merges) -> Callable[[str], bytes]:
     """A function from a text to its tokens, packed as 32-bit numbers.
 
     The strings of special tokens stand for those tokens.
     """
-    merges = load_merges(path)
     special = regex.compile("|".join(regex.escape(s) for s in sorted(merges.special, key=len, reverse=True)) or "(?!)")
     words = Recent(lambda word: array("i", merges.encode(word[i : i + SLICE].encode() for i in range(0, len(word), SLICE))).tobytes())
 
@@ -231,51 +231,62 @@ def decode(tokens: np.ndarray, pieces_of: list[bytes]) -> Iterator[str]:
     yield state.decode(b"", final=True)
 
 
-def _encode_batches(path: str) -> Callable:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path)
-        for batch in pieces(batches, "text"):
-            packed = [encode(text or "") for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.record_batch([*batch.columns, tokens], names=[*batch.schema.names, "tokens"])
+def _encoded(batches: Iterable[pa.RecordBatch], merges: Merges) -> Iterator[pa.RecordBatch]:
+    encode = encoder(merges)
+    for batch in pieces(batches, "text"):
+        packed = [encode(text or "") for text in batch.column("text").to_pylist()]
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        yield pa.record_batch([*batch.columns, tokens], names=[*batch.schema.names, "tokens"])
 
-    return run
+
+def _decoded(batches: Iterable[pa.RecordBatch], merges: Merges) -> Iterator[pa.RecordBatch]:
+    pieces_of = [merges.bytes[i] for i in range(len(merges.bytes))]
+    for batch in batches:
+        tokens = batch.column("tokens")
+        flat, ends = tokens.values.to_numpy(), tokens.offsets.to_numpy()
+        texts = ["".join(decode(flat[a:b], pieces_of)) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
 
-def _decode_batches(path: str) -> Callable:
+def _with_merges(path: str, *steps: Callable) -> Callable:
+    """The steps one after another in one worker, over one merge list."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = load_merges(path)
-        pieces_of = [merges.bytes[i] for i in range(len(merges.bytes))]
-        for batch in batches:
-            tokens = batch.column("tokens")
-            flat, ends = tokens.values.to_numpy(), tokens.offsets.to_numpy()
-            texts = ["".join(decode(flat[a:b], pieces_of)) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+        for step in steps:
+            batches = step(batches, merges)
+        yield from batches
 
     return run
 
 
+ENCODED = "doc_id long, text string, tokens array<int>"
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``text`` and ``tokens`` (array of token ids) of each row.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are
     ignored. A null or empty text has no tokens. The file is read by every
-    worker and must be a byte-level BPE tokenizer in JSON form.
+    task and must be a byte-level BPE tokenizer in JSON form.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(_encode_batches(tokenizer_file), "doc_id long, text string, tokens array<int>")
+    return _texts(documents).mapInArrow(_with_merges(tokenizer_file, _encoded), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Rows with a column ``tokens``, and ``decoded``, the text that these stand for, special tokens included."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(_decode_batches(tokenizer_file), f"{fields}, decoded string")
+    return encoded.mapInArrow(_with_merges(tokenizer_file, _decoded), f"{fields}, decoded string")
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``text``, ``tokens`` and ``decoded`` of each row."""
-    return decode_documents(encode_documents(documents, tokenizer_file), tokenizer_file)
+    return _texts(documents).mapInArrow(_with_merges(tokenizer_file, _encoded, _decoded), f"{ENCODED}, decoded string")
 
 
 def default_tokenizer() -> str:
@@ -285,10 +296,7 @@ def default_tokenizer() -> str:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, and digests of its tokens and of the text decoded from them."""
-    path = default_tokenizer()
-    rows = encode_documents(read(spark, root, "documents"), path).select("doc_id", "tokens")
-    rows = decode_documents(rows, path)
-    return rows.select(
+    return encode_and_decode(read(spark, root, "documents"), default_tokenizer()).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),

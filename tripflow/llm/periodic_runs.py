@@ -29,7 +29,7 @@ LEAST_WORDS, LEAST_PERIODS = 6, 4
 COLLAPSED = "doc_id long, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
 
 
-@lru_cache(maxsize=128)
+@lru_cache(maxsize=16)
 def _powers(prime: int, root: int, size: int) -> np.ndarray:
     """The first powers of a root."""
     out = np.ones(1, np.uint64)
