@@ -8,16 +8,38 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import analytics, approx, audits, demand, graph, loading, ml, models, monitoring, quality, reports, revisions
+from tripflow.operators import (
+    analytics,
+    approx,
+    audits,
+    demand,
+    demand_shifts,
+    graph,
+    loading,
+    ml,
+    models,
+    monitoring,
+    quality,
+    release,
+    reports,
+    revisions,
+    routes,
+    sharing,
+    zone_hours,
+)
 from tripflow.plans import landing, marts, runs
 from tripflow.schema import LOADED_COLUMNS, SUMMARY_KEYS
 from tripflow.session import new_run_dir
 from tripflow.sources.storage import publish_table, publish_view, read_partition, stored
 from tripflow.sources.tables import TripSources, conform, drop_row_counts, raw_records, read_sources
 
+log = logging.getLogger(__name__)
+
 
 def _models(src: TripSources) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     loaded = loading.loaded_trips(src)
@@ -384,3 +406,38 @@ def zone_pair_fare_drift(spark: SparkSession, root: str) -> DataFrame:
 def zone_demand_features(spark: SparkSession, root: str) -> DataFrame:
     """Store the daily demand table for training and return it read back."""
     return stored(monitoring.zone_demand_features(fact_rows(spark, root)), "zone-demand")
+
+
+# ------------------------------------------------------------ planning and publication
+
+shareable_trips = _fact_report(sharing.shareable_trips)
+summary_subtotals = _fact_report(models.summary_subtotals)
+
+
+def publishable_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trip fares for outsiders: every combination of time and place shown covers at least ten trips."""
+    trips, withheld = release.release_trips(fact_rows(spark, root), new_run_dir(spark, "release"))
+    log.info("trips withheld: %s", withheld.agg(F.sum("withheld_trips")).first()[0])
+    return trips
+
+
+cabs_to_reposition = _fact_report(monitoring.cabs_to_reposition)
+zone_travel_times = _fact_report(graph.zone_travel_times)
+demand_change_points = _fact_report(demand_shifts.demand_change_points)
+
+
+def restated_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly summary as it was known at each month's end, before later drops restated it."""
+    return revisions.restated_summary(read_sources(spark, root))
+
+
+def rolling_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of routes per day, then estimate the distinct routes of 7, 28 and 91 days from these alone."""
+    folder = new_run_dir(spark, "route-days")
+    routes.renew_days(fact_rows(spark, root), folder)
+    return routes.rolling_distinct_routes(spark, folder)
+
+
+def zone_hour_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Learn demand per pickup zone and hour of day, save the model, and estimate every zone and hour."""
+    return zone_hours.zone_hour_estimates(fact_rows(spark, root), new_run_dir(spark, "zone-hours"))

@@ -135,3 +135,41 @@ def connected_components(fct: DataFrame, min_trips: int = 5) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").cast("bigint").alias("location_id"), F.col("component").cast("bigint").alias("component_id"), "component_size"
     )
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """The least total cost from ``a`` to ``b`` over links ``(a, b, cost)`` for every connected pair of different nodes.
+
+    Costs are not negative. Every round joins the best paths so far with each other, so
+    the links that a path may have double; two paths that stayed as they were have met
+    before and are left out. It ends when no path gets cheaper. Work grows with the cube
+    of the nodes: meant for zones, not for trips.
+    """
+    paths = links.where("a <> b").groupBy("a", "b").agg(F.min("cost").alias("cost"), F.lit(True).alias("changed"))
+    while True:
+        paths = stored(paths, "paths")
+        if paths.where("changed").isEmpty():
+            return paths.drop("changed")
+        left = paths.select("a", F.col("b").alias("via"), F.col("cost").alias("first"), "changed")
+        right = paths.select(F.col("a").alias("via"), "b", F.col("cost").alias("second"), "changed")
+        halves = [(left.where("changed"), right), (left.where("NOT changed"), right.where("changed"))]
+        joined = [x.drop("changed").join(y.drop("changed"), "via").where("a <> b").select("a", "b", (F.col("first") + F.col("second")).alias("cost")) for x, y in halves]
+        longer = joined[0].union(joined[1]).groupBy("a", "b").agg(F.min("cost").alias("cost"))
+        both = paths.select("a", "b", "cost", F.col("cost").alias("before")).unionByName(longer, allowMissingColumns=True)
+        found = both.groupBy("a", "b").agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
+        paths = found.select("a", "b", "cost", F.coalesce(F.col("cost") < F.col("before"), F.lit(True)).alias("changed"))
+
+
+def zone_travel_times(fct: DataFrame) -> DataFrame:
+    """The quickest chain of median travel times between any two zones that trips connect, directly or not.
+
+    ``direct_minutes`` is the exact median over a pair's own trips, NULL without any.
+    """
+    trips = fct.where("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL AND pu_location_id <> do_location_id")
+    direct = trips.groupBy("pu_location_id", "do_location_id").agg(F.count("*").alias("direct_trips"), F.median("trip_duration_minutes").alias("direct_minutes"))
+    direct = stored(direct, "direct-times")
+    best = shortest_paths(direct.toDF("a", "b", "trips", "cost").drop("trips"))
+    best = best.toDF("pu_location_id", "do_location_id", "quickest_minutes")
+    return best.join(direct, ["pu_location_id", "do_location_id"], "left").select(
+        "pu_location_id", "do_location_id", F.coalesce("direct_trips", F.lit(0)).alias("direct_trips"), "direct_minutes", "quickest_minutes"
+    )

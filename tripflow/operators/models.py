@@ -8,10 +8,13 @@ and the fact table run without a shuffle; the summary is the only aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import decode, month_start, percent_of, round2
+from tripflow.functions.sqltext import r2
 from tripflow.schema import (
     FACT_COLUMNS,
     PAYMENT_TYPE_LABELS,
@@ -19,6 +22,7 @@ from tripflow.schema import (
     STAGING_COLUMNS,
     STORE_AND_FWD_LABELS,
     SUMMARY_KEYS,
+    TRIP_IDENTITY,
     VENDOR_LABELS,
 )
 from tripflow.sources.tables import broadcast_checked
@@ -65,27 +69,31 @@ def with_labels(df: DataFrame) -> DataFrame:
     )
 
 
-def stage(loaded: DataFrame, zones: DataFrame) -> DataFrame:
-    """Staging trips: plausible loaded rows with labels, zone names and month (30 columns)."""
+def stage(loaded: DataFrame, zones: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Staging trips: plausible loaded rows with labels, zone names and month (30 columns).
+
+    ``extra`` names further columns to carry through.
+    """
     dims = broadcast_checked(zones.select("LocationID", "Borough", "Zone"))
     df = plausible_cost(plausible_duration(loaded))
     df = with_labels(df)
     df = with_zone(with_zone(df, dims, "pu"), dims, "do")
-    return df.select(*STAGING_COLUMNS)
+    return df.select(*STAGING_COLUMNS, *extra)
 
 
-def fact(staged: DataFrame) -> DataFrame:
+def fact(staged: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Fact trips: 18 dimensions, nine measures and the tip percentage (28 columns)."""
-    return staged.withColumn("tip_pct", percent_of("tip_amount", "fare_amount")).select(*FACT_COLUMNS)
+    return staged.withColumn("tip_pct", percent_of("tip_amount", "fare_amount")).select(*FACT_COLUMNS, *extra)
 
 
-def monthly_summary(fact_trips: DataFrame) -> DataFrame:
-    """Trips by month, vendor, payment type and pickup borough with ten measures.
+def distinct_trips(fct: DataFrame, *columns: str) -> DataFrame:
+    """Each trip once: the columns that tell trips apart, and ``columns``. Rows equal in every fact column are one trip."""
+    return fct.select(*dict.fromkeys([*TRIP_IDENTITY, *columns])).distinct()
 
-    Counting, sums and means combine partially before the shuffle, so a hot
-    group costs no more than any other. Sorted on the keys, NULLs last.
-    """
-    agg = fact_trips.groupBy(*SUMMARY_KEYS).agg(
+
+def summary_measures() -> list[Column]:
+    """The ten measures of a group of fact trips."""
+    return [
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("passenger_count").alias("total_passengers"),
         round2(F.avg("trip_distance")).alias("avg_trip_distance_miles"),
@@ -96,5 +104,55 @@ def monthly_summary(fact_trips: DataFrame) -> DataFrame:
         round2(F.avg("total_amount")).alias("avg_total_amount"),
         round2(F.sum("total_amount")).alias("total_revenue"),
         round2(F.avg("cost_per_mile")).alias("avg_cost_per_mile"),
-    )
+    ]
+
+
+def monthly_summary(fact_trips: DataFrame) -> DataFrame:
+    """Trips by month, vendor, payment type and pickup borough with ten measures.
+
+    Counting, sums and means combine partially before the shuffle, so a hot
+    group costs no more than any other. Sorted on the keys, NULLs last.
+    """
+    agg = fact_trips.groupBy(*SUMMARY_KEYS).agg(*summary_measures())
     return agg.orderBy(*[F.col(k).asc_nulls_last() for k in SUMMARY_KEYS])
+
+
+def summary_subtotals(fct: DataFrame) -> DataFrame:
+    """The measures of the monthly summary for every subset of its keys, from all four to none.
+
+    ``grouped_by`` names the keys of a row's subset; the other keys are NULL. So a
+    group of trips without a borough differs from a total over all boroughs.
+
+    The trips are read once: their sums and counts per smallest group are what the
+    larger groups add up, and averages are only formed at the end.
+    """
+    averaged = {
+        "avg_trip_distance_miles": "trip_distance",
+        "avg_trip_duration_minutes": "trip_duration_minutes",
+        "avg_fare": "fare_amount",
+        "avg_tip": "tip_amount",
+        "avg_tip_pct": "tip_pct",
+        "avg_total_amount": "total_amount",
+        "avg_cost_per_mile": "cost_per_mile",
+    }
+    sums = [F.sum(c).alias(f"sum_{c}") for c in ["passenger_count", *averaged.values()]]
+    parts = fct.groupBy(*SUMMARY_KEYS).agg(F.count("*").alias("trips"), *sums, *[F.count(c).alias(f"n_{c}") for c in averaged.values()])
+    means = {name: round2(F.sum(f"sum_{c}") / F.sum(f"n_{c}")).alias(name) for name, c in averaged.items()}
+    revenue = round2(F.sum("sum_total_amount")).alias("total_revenue")
+    names = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in SUMMARY_KEYS]).alias("grouped_by")
+    cube = parts.cube(*SUMMARY_KEYS).agg(names, F.sum("trips").alias("trip_count"), F.sum("sum_passenger_count").alias("total_passengers"), *means.values(), revenue)
+    order = ["trip_count", "total_passengers", *[n for n in means if n != "avg_cost_per_mile"], "total_revenue", "avg_cost_per_mile"]
+    return cube.select("grouped_by", *SUMMARY_KEYS, *order)
+
+
+# Reference SQL (DuckDB) over the model CTEs.
+SUMMARY_SUBTOTALS_SQL = f"""
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({k}) = 0 THEN '{k}' END" for k in SUMMARY_KEYS)}) AS grouped_by,
+       trip_month, vendor_name, payment_type_desc, pu_borough,
+       count(*) AS trip_count, sum(passenger_count) AS total_passengers,
+       {r2("avg(trip_distance)")} AS avg_trip_distance_miles, {r2("avg(trip_duration_minutes)")} AS avg_trip_duration_minutes,
+       {r2("avg(fare_amount)")} AS avg_fare, {r2("avg(tip_amount)")} AS avg_tip, {r2("avg(tip_pct)")} AS avg_tip_pct,
+       {r2("avg(total_amount)")} AS avg_total_amount, {r2("sum(total_amount)")} AS total_revenue,
+       {r2("avg(cost_per_mile)")} AS avg_cost_per_mile
+FROM fct GROUP BY CUBE ({", ".join(SUMMARY_KEYS)})
+"""

@@ -103,26 +103,46 @@ def zone_pair_fare_drift(fct: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_features(fct: DataFrame) -> DataFrame:
-    """Every pickup zone on every day: trips, past demand, and the next day's trips as the value to learn."""
+def cabs_to_reposition(fct: DataFrame) -> DataFrame:
+    """Per zone and day: pickups, dropoffs, cabs that had to be brought in, and free cabs left at the end.
+
+    A day begins without free cabs. Each dropoff leaves one, each pickup takes one
+    or has one brought in; at the same instant dropoffs come first. So the cabs
+    brought in are the deepest point of the running difference. Events are summed
+    per instant first, so a busy zone has one row for each instant.
+    """
+    pickup = F.struct(F.col("pu_location_id").alias("location_id"), F.col("pickup_datetime").alias("at"), F.lit(1).alias("pickups"), F.lit(0).alias("dropoffs"))
+    dropoff = F.struct(F.col("do_location_id").alias("location_id"), F.col("dropoff_datetime").alias("at"), F.lit(0).alias("pickups"), F.lit(1).alias("dropoffs"))
+    events = fct.select(F.explode(F.array(pickup, dropoff)).alias("event")).select("event.*").where("location_id IS NOT NULL AND at IS NOT NULL")
+    events = events.groupBy("location_id", F.col("at").cast("date").alias("trip_date"), "at").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    free = F.sum(F.col("dropoffs") - F.col("pickups")).over(Window.partitionBy("location_id", "trip_date").orderBy("at"))
+    days = events.withColumn("free", free).groupBy("location_id", "trip_date").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.lit(0), -F.min("free")).alias("cabs_brought_in")
+    )
+    return days.withColumn("cabs_left", F.col("cabs_brought_in") + F.col("dropoffs") - F.col("pickups"))
+
+
+def daily_demand(fct: DataFrame) -> DataFrame:
+    """``trips`` of every pickup zone on every day from the ``first`` to the last of all trips, 0 on days without any."""
     daily = fct.where("pu_location_id IS NOT NULL").groupBy("pu_location_id", F.col("pickup_datetime").cast("date").alias("trip_date"))
     daily = daily.agg(F.count("*").alias("n"))
     span = daily.agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last"))
     zones = daily.select("pu_location_id").distinct().join(F.broadcast(span))
     grid = zones.select("pu_location_id", "first", F.explode(F.sequence("first", "last")).alias("trip_date"))
+    return grid.join(daily, ["pu_location_id", "trip_date"], "left").withColumn("trips", F.coalesce("n", F.lit(0))).drop("n")
+
+
+def zone_demand_features(fct: DataFrame) -> DataFrame:
+    """Every pickup zone on every day: trips, past demand, and the next day's trips as the value to learn."""
     zone = Window.partitionBy("pu_location_id").orderBy("trip_date")
     trips = F.col("trips")
-    return (
-        grid.join(daily, ["pu_location_id", "trip_date"], "left")
-        .withColumn("trips", F.coalesce("n", F.lit(0)))
-        .select(
-            "pu_location_id",
-            "trip_date",
-            "trips",
-            (F.weekday("trip_date") + 1).alias("day_of_week"),
-            F.lag(trips, 1).over(zone).alias("trips_1d_ago"),
-            F.lag(trips, 7).over(zone).alias("trips_7d_ago"),
-            F.when(F.date_diff("trip_date", "first") >= 28, F.avg(trips).over(zone.rowsBetween(-28, -1))).alias("mean_28d"),
-            F.lead(trips, 1).over(zone).alias("trips_next_day"),
-        )
+    return daily_demand(fct).select(
+        "pu_location_id",
+        "trip_date",
+        "trips",
+        (F.weekday("trip_date") + 1).alias("day_of_week"),
+        F.lag(trips, 1).over(zone).alias("trips_1d_ago"),
+        F.lag(trips, 7).over(zone).alias("trips_7d_ago"),
+        F.when(F.date_diff("trip_date", "first") >= 28, F.avg(trips).over(zone.rowsBetween(-28, -1))).alias("mean_28d"),
+        F.lead(trips, 1).over(zone).alias("trips_next_day"),
     )

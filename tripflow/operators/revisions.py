@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import round2
-from tripflow.operators.models import fact, monthly_summary, stage
+from tripflow.operators.loading import cleaned_drops
+from tripflow.operators.models import fact, monthly_summary, stage, summary_measures
 from tripflow.schema import PUBLISHER_COLUMNS, SUMMARY_KEYS
-from tripflow.sources.tables import broadcast_checked
+from tripflow.sources.storage import stored
+from tripflow.sources.tables import TripSources, broadcast_checked, drop_row_counts
 
 AMOUNTS = ["fare_amount", "total_amount"]
 #: What tells one trip from another when its amounts may have been amended.
@@ -94,3 +96,34 @@ def summary_changes(superseded: DataFrame, current: DataFrame, zones: DataFrame)
 
     both = found.agg(value("old").alias("old_value"), value("new").alias("new_value"))
     return both.withColumn("change", round2(F.col("new_value") - F.col("old_value")))
+
+
+def known_drops(drops: DataFrame, counts: DataFrame) -> DataFrame:
+    """For the end of every month (``as_of_month``): the drops that were then the newest of the months they cover.
+
+    Months run from the first landing to the last one. Drops without rows count
+    for this span only. A drop that was replaced in the month it landed in never shows.
+    """
+    landed = F.trunc(F.col("landed_at").cast("date"), "month")
+    last = drops.agg(F.max(landed).alias("last_month"))  # one row
+    landing = Window.partitionBy("data_month").orderBy("landed_at", "drop_id")
+    held = drops.join(counts, "drop_id", "left_semi").select("*", landed.alias("since"), F.lead(landed).over(landing).alias("replaced"))
+    upto = F.coalesce(F.add_months("replaced", -1), "last_month")
+    held = held.join(F.broadcast(last)).where(F.col("since") <= upto)
+    months = F.sequence(F.col("since").cast("timestamp_ntz"), upto.cast("timestamp_ntz"), F.expr("INTERVAL 1 MONTH"))
+    return held.select(*drops.columns, F.explode(months).alias("as_of_month"))
+
+
+def restated_summary(src: TripSources) -> DataFrame:
+    """The monthly summary as it was known at the end of each month since the first drop landed.
+
+    Every drop is summarised once, however many months it was the newest for.
+    """
+    known = stored(known_drops(src.trip_drops, drop_row_counts(src)), "known-drops")
+    drops = known.select(*src.trip_drops.columns).distinct()
+    own = ("drop_id",)
+    trips = fact(stage(cleaned_drops(src, drops, extra=own), src.taxi_zones, extra=own), extra=own)
+    by_drop = trips.groupBy("drop_id", *SUMMARY_KEYS).agg(*summary_measures())
+    return by_drop.join(broadcast_checked(known.select("drop_id", "as_of_month")), "drop_id").select(
+        "as_of_month", *[c for c in by_drop.columns if c != "drop_id"]
+    )

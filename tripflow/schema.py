@@ -157,6 +157,26 @@ FACT_COLUMNS = [
     "tip_pct",
 ]
 
+# What two fact rows must agree in to be the same trip; all other fact columns follow from these.
+TRIP_IDENTITY = [
+    "pickup_datetime",
+    "dropoff_datetime",
+    "vendor_id",
+    "pu_location_id",
+    "do_location_id",
+    "passenger_count",
+    "payment_type",
+    "ratecode_id",
+    "store_and_fwd_flag",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "tolls_amount",
+    "congestion_surcharge",
+    "airport_fee",
+    "total_amount",
+]
+
 SUMMARY_KEYS = ["trip_month", "vendor_name", "payment_type_desc", "pu_borough"]
 
 ZONE_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
