@@ -10,7 +10,7 @@ import pytest
 
 from tripflow.session import local_session
 
-TABLES = ["yellow_raw", "yellow_raw_legacy", "taxi_zones", "trip_drops"]
+TABLES = ["yellow_raw", "yellow_raw_legacy", "taxi_zones", "trip_drops", "drop_manifests"]
 
 
 def data_root(scale: str) -> str:

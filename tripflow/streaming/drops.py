@@ -14,6 +14,7 @@ query resumes without losing or double-loading rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -43,15 +44,39 @@ def drop_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
     )
 
 
-def _with_drop_month(batch: DataFrame, drops: DataFrame) -> DataFrame:
+#: The drop list, or a function that reads it anew, so that drops listed while a stream runs are seen.
+DropList = DataFrame | Callable[[], DataFrame]
+
+
+def _now(drops: DropList) -> DataFrame:
+    return drops() if callable(drops) else drops
+
+
+def _with_drop_month(batch: DataFrame, drops: DataFrame, how: str = "inner") -> DataFrame:
     cat = broadcast_checked(drop_catalog(drops).select("drop_id", "data_month", "drop_year", "drop_month"))
-    return batch.join(cat, "drop_id")
+    return batch.join(cat, "drop_id", how)
+
+
+def _listed_rows(batch: DataFrame, batch_id: int, drops: DataFrame, waiting: str) -> DataFrame:
+    """Rows of listed drops, each with its drop's month: those of this batch, and earlier ones whose drop was not listed then.
+
+    The others wait under this batch's number, from where the next batch takes them.
+    """
+    rows = batch.select(LANDING_SCHEMA.names)
+    if batch_id > 0:
+        rows = rows.unionByName(batch.sparkSession.read.schema(LANDING_SCHEMA).parquet(f"{waiting}/batch={batch_id - 1}"))
+    rows = _with_drop_month(rows, drops, "left")
+    rows.where("data_month IS NULL").select(LANDING_SCHEMA.names).write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+    return rows.where("data_month IS NOT NULL")
 
 
 def _empty_ok(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, empty as long as nothing has been written; a damaged one is an error."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -68,6 +93,10 @@ class StreamFolders:
     def checkpoint(self) -> str:
         return self._p("checkpoint")
 
+    @property
+    def waiting(self) -> str:
+        return self._p("waiting")
+
     @property
     def staged(self) -> str:
         return self._p("staged")
@@ -121,7 +150,7 @@ class MonthReplacingSink:
 
     def __init__(
         self,
-        drops: DataFrame,
+        drops: DropList,
         folders: StreamFolders,
         zones: DataFrame | None = None,
         windows: bool = False,
@@ -143,20 +172,21 @@ class MonthReplacingSink:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         f = self.folders
-        rows = _with_drop_month(batch, self.drops)
+        drops = _now(self.drops)
+        rows = _listed_rows(batch, batch_id, drops, f.waiting)
         cleaned = with_partition_columns(clean_month(rows, "drop_year", "drop_month", extra=("drop_id",)))
         cleaned.write.mode("overwrite").partitionBy("drop_id").parquet(f"{f.staged}/batch={batch_id}")
-        ids = [r["drop_id"] for r in batch.select("drop_id").distinct().collect()]
+        ids = [r["drop_id"] for r in rows.select("drop_id").distinct().collect()]
         spark.createDataFrame([(i, batch_id) for i in ids], ARRIVAL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{f.arrivals}/batch={batch_id}"
         )
         if not ids:
             return
         arrived = _empty_ok(spark, f.arrivals, ARRIVAL_SCHEMA).select("drop_id").distinct()
-        current = drop_catalog(self.drops).join(arrived, "drop_id", "left_semi")
+        current = drop_catalog(drops).join(arrived, "drop_id", "left_semi")
         w = Window.partitionBy("data_month").orderBy(F.col("landed_at").desc(), F.col("drop_id").desc())
         current = current.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-        touched = drop_catalog(self.drops).where(F.col("drop_id").isin(ids)).select("data_month").distinct()
+        touched = drop_catalog(drops).where(F.col("drop_id").isin(ids)).select("data_month").distinct()
         plan = current.join(touched, "data_month").select("data_month", "drop_id").collect()
         months = sorted({(int(r["data_month"][:4]), int(r["data_month"][5:7])) for r in plan})
         rows = (
@@ -202,7 +232,7 @@ def window_counts(staged: DataFrame, minutes: int = 15) -> DataFrame:
 def start_drop_ingest(
     spark: SparkSession,
     landing: str,
-    drops: DataFrame,
+    drops: DropList,
     folders: StreamFolders,
     zones: DataFrame | None = None,
     windows: bool = False,
@@ -305,15 +335,16 @@ class QuarantineSink:
     """``foreachBatch`` sink routing each raw row to the kept or the quarantine output.
 
     Both outputs of batch ``B`` are written under ``batch=B`` in the same
-    batch, so the streaming checkpoint covers the two together.
+    batch, so the streaming checkpoint covers the two together. Rows of a drop
+    that is not listed yet wait, and go to one of the two once it is.
     """
 
-    def __init__(self, drops: DataFrame, folders: StreamFolders):
+    def __init__(self, drops: DropList, folders: StreamFolders):
         self.drops = drops
         self.folders = folders
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judged_records(_with_drop_month(batch, self.drops)).persist()
+        judged = judged_records(_listed_rows(batch, batch_id, _now(self.drops), self.folders.waiting)).persist()
         try:
             self._write(judged, batch_id)
         finally:
@@ -330,7 +361,7 @@ class QuarantineSink:
 
 
 def start_quarantine(
-    spark: SparkSession, landing: str, drops: DataFrame, folders: StreamFolders, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, drops: DropList, folders: StreamFolders, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Validate every arriving raw row into the cleaned or the quarantine output."""
     return (
