@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import types as T_
 
-from tripflow.operators import cleaning, models
+from tripflow.operators import cleaning, models, reports
 from tripflow.schema import PUBLISHER_SCHEMA, ZONE_SCHEMA
 
 T = dt.datetime
@@ -206,3 +206,22 @@ def test_round2_breaks_ties_away_from_zero(spark):
     df = spark.createDataFrame([Row(v=v) for v in vals], "v double")
     got = [r["r"] for r in df.select(round2("v").alias("r")).collect()]
     assert got == [0.29, -0.29, 1.01, 2.68, 0.0, None]
+
+
+def test_reports_order_ties_and_missing_values(spark):
+    """Most trips first; of equally many the smaller name, a missing one last. Months ascend, a missing one last."""
+    rows = [("B", 2), (None, 3), ("A", 3), ("C", 3), ("D", 3), ("E", 1), (None, 1)]
+    df = spark.createDataFrame(rows, "name string, trips int").repartition(4)
+    assert [tuple(r) for r in reports.top_k(df, "trips", 5, ties=["name"]).collect()] == [("A", 3), ("C", 3), ("D", 3), (None, 3), ("B", 2)]
+    assert [r.name for r in reports.ordered(df, ["name", "trips"]).collect()] == ["A", "B", "C", "D", "E", None, None]
+    assert [r.trips for r in reports.ordered(df, ["name", "trips"]).collect()][-2:] == [1, 3]
+    gaps = spark.createDataFrame([("x", None), ("y", 2), ("z", 5)], "name string, trips int")
+    assert [r.name for r in reports.ordered(gaps, ["trips"], descending=["trips"]).collect()] == ["z", "y", "x"]
+
+
+def test_busiest_zones_keep_their_order_at_the_cut(spark):
+    zones = [(f"Zone {i:02d}", 3 if i % 2 else 2) for i in range(45)] + [(None, 3)]
+    trips = [("X", zone, float(i)) for zone, n in zones for i in range(n)]
+    df = spark.createDataFrame(trips, "pu_borough string, pu_zone string, fare_amount double").repartition(5)
+    want = [f"Zone {i:02d}" for i in range(45) if i % 2][:20]
+    assert [r.pu_zone for r in reports.busiest_zones(df).collect()] == want

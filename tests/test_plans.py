@@ -11,6 +11,8 @@ import pytest
 from conftest import data_root
 from tripflow import jobs
 from tripflow.operators import cleaning, models
+from tripflow.operators.loading import cleaned_drops
+from tripflow.plans import runs
 from tripflow.sources.tables import conform, read_sources
 
 
@@ -63,3 +65,12 @@ def test_summary_aggregates_partially_before_shuffle(spark):
     text = plan_text(jobs.summary_rows(spark, data_root("sf0.001")))
     assert text.count("HashAggregate") >= 2
     assert "partial_" in text
+
+
+def test_a_load_reads_only_its_own_drops(spark):
+    src = read_sources(spark, data_root("sf0.001"))
+    ids = [r["drop_id"] for r in src.trip_drops.limit(2).collect()]
+    own = runs.only_drops(src, ids)
+    text = plan_text(cleaned_drops(own, own.trip_drops))
+    scans = [line for line in text.splitlines() if "PushedFilters" in line and "fare_amount" in line]
+    assert len(scans) == 2 and all(f"In(drop_id, [{min(ids)},{max(ids)}])" in line for line in scans)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripflow.operators import revisions
+from tripflow.operators import models, revisions
 from tripflow.operators.loading import cleaned_drops
 from tripflow.plans import landing, marts, runs
 from tripflow.schema import PUBLISHER_COLUMNS, PUBLISHER_SCHEMA, ZONE_SCHEMA
@@ -111,9 +111,13 @@ def test_landed_files_load_restore_and_publish(spark):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
     marts.publish_marts(spark, wh, "made_up_trips")
+    view = spark.newSession().table("made_up_trips.stg_yellow_trips")
+    staged = models.stage(runs.read_loaded(spark, wh), zones)
+    assert view.columns == staged.columns and view.count() == 3
+    assert view.exceptAll(staged).isEmpty()
     for _ in range(2):
         later = spark.newSession()
-        totals = {r.report: (r.row_count, r.control_total) for r in marts.publish_reports(later, "made_up_trips").collect()}
+        totals = {r.report: (r.row_count, r.control_total) for r in marts.publish_reports(later, f"{wh.root}/reports", "made_up_trips").collect()}
         assert totals["report_trips_per_month"] == (2, 3.0)
         assert totals["report_vendor_tips"] == (1, 30.5)
         assert later.table("made_up_trips.report_busiest_zones").first()["pu_zone"] == "Quay"
@@ -127,3 +131,15 @@ def test_reload_matches_columns_by_name(spark):
     assert runs.reload_month(spark, "2024-01", wh)[0] == 2
     got = runs.read_loaded(spark, wh)
     assert got.exceptAll(rows.withColumn("airport_fee", F.lit(None).cast("double"))).isEmpty()
+
+
+def test_publishing_again_moves_the_names(spark):
+    for fares in ([10.0], [20.0, 30.0]):
+        wh = runs.Warehouse(new_run_dir(spark, "published"))
+        src = sources(spark, {1: ("2024-01", [trip(i, fare) for i, fare in enumerate(fares)])})
+        runs.backfill(spark, src, wh)
+        runs.build_models(spark, wh, runs.seed_zone_lookup(spark, src.taxi_zones, wh))
+        marts.publish_marts(spark, wh, "moving_trips")
+        assert sorted(r.fare_amount for r in spark.newSession().table("moving_trips.stg_yellow_trips").collect()) == fares
+        reports = marts.publish_reports(spark.newSession(), f"{wh.root}/reports", "moving_trips")
+        assert {r.report: r.control_total for r in reports.collect()}["report_trips_per_month"] == len(fares)

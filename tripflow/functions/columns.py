@@ -108,7 +108,3 @@ def month_index(ts: ColumnOrName) -> Column:
     c = _col(ts)
     return F.year(c) * F.lit(12) + F.month(c)
 
-
-def not_nan(c: ColumnOrName) -> Column:
-    """True when the value is not NaN (NULL gives NULL)."""
-    return ~F.isnan(_col(c))

@@ -368,15 +368,14 @@ def load_verified_drops(spark: SparkSession, root: str) -> DataFrame:
     return landing.load_verified_drops(spark, read_sources(spark, root), manifests, _warehouse(spark, "verified"))
 
 
-def publish_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, give its tables lasting names, and store the six reports from those names alone."""
+def publish_reports(spark: SparkSession, root: str, database: str = marts.DATABASE) -> DataFrame:
+    """Build the warehouse, publish it under lasting names, and store the six reports from those names alone."""
     src = read_sources(spark, root)
     wh = _warehouse(spark, "reports")
     runs.backfill(spark, src, wh)
     runs.build_models(spark, wh, runs.seed_zone_lookup(spark, src.taxi_zones, wh))
-    database = wh.root.rsplit("/", 1)[-1].replace("-", "_")
     marts.publish_marts(spark, wh, database)
-    return marts.publish_reports(spark.newSession(), database)
+    return marts.publish_reports(spark.newSession(), f"{wh.root}/reports", database)
 
 
 # ------------------------------------------------------------ monitoring

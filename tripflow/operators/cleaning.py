@@ -8,6 +8,8 @@ month-range predicate reaches the Parquet reader when the month is a literal.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,33 +18,6 @@ from tripflow.functions.columns import duration_minutes, in_month, safe_ratio
 from tripflow.schema import COLUMN_RENAMES, LOADED_COLUMNS, REJECT_REASONS, REQUIRED_COLUMNS
 
 
-def require(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL or NaN."""
-    return df.dropna(how="any", subset=list(cols))
-
-
-def non_negative(df: DataFrame, cols: Sequence[str] = ("fare_amount", "total_amount")) -> DataFrame:
-    """Keep rows whose ``cols`` are all >= 0; zero stays."""
-    for c in cols:
-        df = df.where(F.col(c) >= 0)
-    return df
-
-
-def within(df: DataFrame, col: str = "trip_distance", lo: float = 0, hi: float = 500) -> DataFrame:
-    """Keep ``lo <= col <= hi``, both ends inclusive."""
-    return df.where(F.col(col).between(lo, hi))
-
-
-def positive(df: DataFrame, col: str = "passenger_count") -> DataFrame:
-    """Keep ``col > 0``; there is no upper bound."""
-    return df.where(F.col(col) > 0)
-
-
-def pickup_in_month(df: DataFrame, year, month, col: str = "tpep_pickup_datetime") -> DataFrame:
-    """Keep rows whose pickup lies in the month; year/month may be ints or columns."""
-    return df.where(in_month(col, year, month))
-
-
 def standardize(df: DataFrame, mapping: Mapping[str, str] = COLUMN_RENAMES) -> DataFrame:
     """Rename publisher columns to snake_case, skipping names the frame lacks."""
     present = {k: v for k, v in mapping.items() if k in df.columns and k != v}
@@ -64,25 +39,26 @@ def _present(c: str) -> Column:
     return col.isNotNull() if c.endswith("datetime") else col.isNotNull() & ~F.isnan(col)
 
 
-def reject_reason(year, month) -> Column:
-    """The first cleaning rule a publisher-layout row fails, or NULL if it is kept.
+def rules(year, month) -> dict[str, Column]:
+    """What a publisher-layout row must fulfil to be kept, by the reason given if it does not, in order.
 
-    Rules in order: missing_required, negative_fare, negative_total,
-    distance_out_of_range, bad_passenger_count, outside_month. Equivalent, row
-    for row, to the chain of filters in :func:`clean_records`.
+    ``year`` and ``month`` may be ints or columns.
     """
-    present = None
-    for c in REQUIRED_COLUMNS:
-        present = _present(c) if present is None else present & _present(c)
-    r = REJECT_REASONS
-    return (
-        F.when(~present, F.lit(r[0]))
-        .when(F.col("fare_amount") < 0, F.lit(r[1]))
-        .when(F.col("total_amount") < 0, F.lit(r[2]))
-        .when(~F.col("trip_distance").between(0, 500), F.lit(r[3]))
-        .when(~(F.col("passenger_count") > 0), F.lit(r[4]))
-        .when(~in_month("tpep_pickup_datetime", year, month), F.lit(r[5]))
-    )
+    present = reduce(and_, map(_present, REQUIRED_COLUMNS))
+    kept = [
+        present,
+        F.col("fare_amount") >= 0,
+        F.col("total_amount") >= 0,
+        F.col("trip_distance").between(0, 500),
+        F.col("passenger_count") > 0,
+        in_month("tpep_pickup_datetime", year, month),
+    ]
+    return dict(zip(REJECT_REASONS, kept, strict=True))
+
+
+def reject_reason(year, month) -> Column:
+    """The first cleaning rule that a row fails, or NULL if it is kept."""
+    return F.coalesce(*[F.when(~kept, F.lit(reason)) for reason, kept in rules(year, month).items()])
 
 
 def is_kept(year, month) -> Column:
@@ -91,18 +67,8 @@ def is_kept(year, month) -> Column:
 
 
 def keep_predicate(year, month) -> Column:
-    """All six plausibility rules as one predicate (the conjunction of the filters above)."""
-    present = None
-    for c in REQUIRED_COLUMNS:
-        present = _present(c) if present is None else present & _present(c)
-    return (
-        present
-        & (F.col("fare_amount") >= 0)
-        & (F.col("total_amount") >= 0)
-        & F.col("trip_distance").between(0, 500)
-        & (F.col("passenger_count") > 0)
-        & in_month("tpep_pickup_datetime", year, month)
-    )
+    """All rules as one predicate, so that Parquet receives every part it can check."""
+    return reduce(and_, rules(year, month).values())
 
 
 def clean_records(raw: DataFrame, year, month) -> DataFrame:

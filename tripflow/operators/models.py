@@ -23,6 +23,7 @@ from tripflow.schema import (
     STORE_AND_FWD_LABELS,
     SUMMARY_KEYS,
     TRIP_IDENTITY,
+    UNKNOWN,
     VENDOR_LABELS,
 )
 from tripflow.sources.tables import broadcast_checked
@@ -86,6 +87,23 @@ def fact(staged: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return staged.withColumn("tip_pct", percent_of("tip_amount", "fare_amount")).select(*FACT_COLUMNS, *extra)
 
 
+def staging_sql(trips: str, zones: str) -> str:
+    """The query of :func:`stage` as Spark SQL over two named tables, for a view that outlives the session."""
+    labels = {
+        "payment_type_desc": ("payment_type", PAYMENT_TYPE_LABELS),
+        "vendor_name": ("vendor_id", VENDOR_LABELS),
+        "ratecode_desc": ("ratecode_id", RATECODE_LABELS),
+        "store_and_fwd_desc": ("store_and_fwd_flag", STORE_AND_FWD_LABELS),
+    }
+    columns = {name: f"CASE {code} {' '.join(f'WHEN {k!r} THEN {v!r}' for k, v in texts.items())} ELSE {UNKNOWN!r} END" for name, (code, texts) in labels.items()}
+    columns |= {f"{role}_{c.lower()}": f"{role}.{c}" for role in ("pu", "do") for c in ("Borough", "Zone")}
+    columns["trip_month"] = "CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP_NTZ)"
+    return f"""
+        SELECT {", ".join(f"{columns[c]} AS {c}" if c in columns else c for c in STAGING_COLUMNS)}
+        FROM {trips} LEFT JOIN {zones} AS pu ON pu_location_id = pu.LocationID LEFT JOIN {zones} AS do ON do_location_id = do.LocationID
+        WHERE trip_duration_minutes > 0 AND trip_duration_minutes < 480 AND cost_per_mile < 100"""
+
+
 def distinct_trips(fct: DataFrame, *columns: str) -> DataFrame:
     """Each trip once: the columns that tell trips apart, and ``columns``. Rows equal in every fact column are one trip."""
     return fct.select(*dict.fromkeys([*TRIP_IDENTITY, *columns])).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import parse_month, round2
@@ -109,10 +109,13 @@ def load_verified_drops(spark: SparkSession, src: TripSources, manifests: DataFr
     history = runs.read_progress(spark, wh).orderBy("finished_at").collect()
     holds = {r["data_month"]: (r["drop_id"], r["reason"]) for r in history if r["status"] == "loaded"}
     due = [r for ym, r in last.items() if holds.get(ym) != (r["drop_id"], f"{r['raw_rows']} rows arrived")]
-    for at in range(0, len(due), runs.BACKFILL_BATCH):
-        batch = due[at : at + runs.BACKFILL_BATCH]
-        runs.load_batch(spark, src, wh, batch)
-        runs.record(spark, wh, [(r, "loaded", f"{r['raw_rows']} rows arrived") for r in batch])
+    batch: list[Row] = []
+    for r in due:
+        batch.append(r)
+        if r is due[-1] or sum(b["raw_rows"] for b in batch) >= runs.BATCH_ROWS:
+            runs.load_batch(spark, src, wh, batch)
+            runs.record(spark, wh, [(b, "loaded", f"{b['raw_rows']} rows arrived") for b in batch])
+            batch = []
     stale = [ym for ym in holds if ym not in last]
     if stale:
         clear_months(spark, wh.loaded, [parse_month(ym) for ym in stale], runs.read_loaded(spark, wh))

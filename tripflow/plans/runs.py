@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -100,11 +100,6 @@ class Warehouse:
         """The log of drops handled by backfills and ingests."""
         return self._path("state", "drop_progress")
 
-    @property
-    def names(self) -> str:
-        """Tables that other sessions read by name."""
-        return self._path("names")
-
     @property
     def models(self) -> str:
         """Saved models."""
@@ -282,6 +277,9 @@ def record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str
         spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(wh.progress)
 
 
+#: Raw rows per commit. A stop costs at most these and one more drop, and each commit scans the raw tables once.
+BATCH_ROWS = 50_000_000
+
 # Rows per output file when a batch of months is written; about 100 MB of Parquet.
 ROWS_PER_FILE = 2_000_000
 
@@ -300,11 +298,16 @@ def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
     return df.repartition(len(batch) * spread, "year", "month", salt)
 
 
+def only_drops(src: TripSources, ids: list[int]) -> TripSources:
+    """The sources cut down to some drops; the literal ids reach the scans of both raw tables."""
+    own = F.col("drop_id").isin(ids)
+    return replace(src, yellow_raw=src.yellow_raw.where(own), yellow_raw_legacy=src.yellow_raw_legacy.where(own), trip_drops=src.trip_drops.where(own))
+
+
 def load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
     """Clean a batch of drops into processed partitions, then reload those months."""
-    ids = spark.createDataFrame([(r["drop_id"],) for r in batch], "drop_id long")
-    drops = src.trip_drops.join(ids, "drop_id", "left_semi")
-    cleaned = cleaned_drops(src, drops)
+    own = only_drops(src, [r["drop_id"] for r in batch])
+    cleaned = cleaned_drops(own, own.trip_drops)
     months = sorted({parse_month(r["data_month"]) for r in batch})
     replace_months(_month_files(cleaned, batch), wh.processed, months)
     dirs = [month_dir(wh.processed, y, m) for y, m in months]
@@ -323,8 +326,8 @@ def load_drops(
 
     A drop without rows fails and changes nothing. A drop superseded by a later
     landed drop of its month needs no write, and is recorded together with that
-    drop. The rest are cleaned and reloaded in batches of
-    ``batch_size`` drops (all at once when None), one commit per batch.
+    drop. The rest are cleaned and reloaded in batches of ``batch_size`` drops
+    or, when None, of as many as make up ``BATCH_ROWS`` raw rows, one commit per batch.
     """
     outcomes: list[tuple[Row, str, str | None]] = []
     pending: list[tuple[Row, str, str | None]] = []
@@ -347,7 +350,7 @@ def load_drops(
         else:
             pending.extend([*replaced.pop(r["data_month"], []), (r, "loaded", None)])
             batch.append(r)
-            if batch_size is not None and len(batch) >= batch_size:
+            if len(batch) == batch_size or sum(b["raw_rows"] for b in batch) >= BATCH_ROWS:
                 commit()
     for rest in replaced.values():
         pending.extend(rest)
@@ -355,15 +358,11 @@ def load_drops(
     return outcomes
 
 
-#: Drops per commit of a backfill: a stop costs at most these, and fewer commits cost less time.
-BACKFILL_BATCH = 8
-
-
 def backfill(
     spark: SparkSession,
     src: TripSources,
     wh: Warehouse,
-    batch_size: int | None = BACKFILL_BATCH,
+    batch_size: int | None = None,
     max_drops: int | None = None,
     landed_until=None,
 ) -> DataFrame:
