@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from tripflow.llm import embedding_dedup, html_text, url_filter
 
@@ -23,14 +25,42 @@ def test_title_and_lead_beside_the_body_of_an_article():
     for outer, inner, more in [("article", "div", "<div class=share>Tell others</div>"), ("article", "section", ""), ("div", "div", "")]:
         body = f"<{inner} class=body><div><p>{long}</p></div><p>{long}</p></{inner}>"
         page = f"<body><nav>Home</nav><{outer} class=post><h1>Title</h1><p>Lead</p>{body}{more}</{outer}><div><p>Other</p></div><footer>(c)</footer></body>"
-        found = list(html_text.blocks(page))
-        scores = html_text.container_scores(found)
-        assert html_text.main_text(found, max(scores, key=scores.get)) == "\n\n".join(["Title", "Lead", long.strip(), long.strip()])
+        assert html_text.Page(page).main_text(None) == "\n\n".join(["Title", "Lead", long.strip(), long.strip()])
+
+
+def test_names_that_do_not_make_an_article_something_else():
+    long = "words in a paragraph " * 20
+    text, links = f"<h1>Title</h1><p>{long}</p>", "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    pages = [
+        f"<body class='has-sidebar'><nav>{links}</nav>{text}</body>",
+        f"<body><nav>{links}</nav><article class='post no-comments'>{text}</article></body>",
+        f"<body><div class='category-social'>{text}</div><div class=footer>(c)</div></body>",
+        f"<body><form><div id=menu>{links}</div><div class=x>{text}</div></form></body>",
+        f"<body><header>Site</header><main><header><h1>Title</h1></header><p>{long}</p></main></body>",
+        f"<body><header>Site</header><div class=post><header><h1>Title</h1></header><p>{long}</p></div></body>",
+        f"<article>{text}<script>if (a > 1) b = 2",
+        f"<body><div class=content>{text}<ol class=comment-list><li><article class=comment-body><p>{long * 4}</p></article></ol></div></body>",
+    ]
+    for page in pages:
+        assert html_text.Page(page).main_text(None) == f"Title\n\n{long.strip()}", page
+    section = f"<article>{text}<h2 id='related-work'>Related work</h2><p>{long}</p></article>"
+    assert "\n\nRelated work\n\n" in html_text.Page(section).main_text(None)
+    remarks = f"<body><article><h1>Title</h1><p>Short.</p></article><div id=comments><p>{long * 3}</p></div></body>"
+    assert html_text.Page(remarks).main_text(None) == "Title\n\nShort."
+
+
+def test_broken_pages_take_time_by_their_length():
+    """Made-up pages that are deeply nested or never close what they open."""
+    start = time.process_time()
+    for page in ["<p" * 400_000, '<p "' * 100_000 + ">", "<!" * 400_000, "<div>x" * 50_000, "<b>" * 50_000 + "<p>a</b>" * 50_000, "<i>" * 50_000 + "</u>" * 50_000]:
+        html_text.Page(page).main_text(None)
+    assert time.process_time() - start < 30
+    assert html_text.Page("<div>x" * 50_000).main_text(None).count("x") == 50_000
 
 
 def test_less_than_signs_after_the_last_tag():
     for page, text in [("a < b and c <= d", "a < b and c <= d"), ("<p>x</p>1 < 2 <a href='", "x\n\n1 < 2"), ("a <3 b </di", "a <3 b"), ("a <!-- b", "a")]:
-        assert html_text.main_text(list(html_text.blocks(page)), None) == text
+        assert html_text.Page(page).main_text(None) == text
 
 
 def test_names_with_unknown_parts(spark):
