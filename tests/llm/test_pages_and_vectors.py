@@ -99,3 +99,14 @@ def test_vectors_of_several_lengths_in_one_batch(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 4.0]), (4, [5.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     assert {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(df).collect()} == {0: 0, 1: 1, 2: 1, 3: 0, 4: 4}
+
+
+def test_many_equal_vectors_cost_no_comparisons(spark):
+    """20,000 made-up copies, two near them, and one between the near ones and a stranger's group."""
+    near, other = [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(i + 10, [2.0, 0.0, -0.0]) for i in range(20_000)] + [(5, near), (6, near), (40_000, other), (40_001, [0.0, -0.0, 3.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(8)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.similar_vectors(df).collect()}
+    assert len(got) == len(rows)
+    assert got[5] == got[6] == got[10] == got[15_000] == (20_001, 5)
+    assert got[40_000] == got[40_001] == (1, 40_000)

@@ -1,13 +1,15 @@
 """Near-duplicate vectors by p-stable hashing.
 
 Random projections of the normalised vectors, cut into steps, put close vectors
-into the same bucket of at least one of several tables. Inside a bucket all
-vectors are compared exactly, in blocks of bounded size.
+into the same bucket of at least one of several tables. Vectors that point the same way are one
+with a count, so copies cost no comparisons. Inside a bucket all vectors are
+compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -56,18 +58,20 @@ def bucket_keys(x: np.ndarray) -> np.ndarray:
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for good, x in unit_vectors(batch.column("embedding")):
+            same = pa.array([blake2b(v, digest_size=16).digest() for v in x + 0.0], pa.binary())  # a negative zero is none
             keys = pa.array(list(bucket_keys(x)), pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("vec_id").take(pa.array(good)), pa.array(list(x), pa.list_(pa.float64())), keys], names=["vec_id", "unit", "keys"])
+            yield pa.record_batch([batch.column("vec_id").take(pa.array(good)), pa.array(list(x), pa.list_(pa.float64())), keys, same], names=["vec_id", "unit", "keys", "same"])
 
 
 def _compared(group: pa.Table) -> pa.Table:
     """Links within one bucket, or between two of its blocks.
 
     A pair that met in an earlier table is left to that one, so each counts
-    once. For every vector: its number of links and the smallest id of its group.
+    once. For every vector: its number of links, copies of the others included,
+    and the smallest id of its group.
     """
     group = group.combine_chunks()
-    ids, block, table = (group.column(c).to_numpy() for c in ("vec_id", "block", "at"))
+    ids, block, table, copies = (group.column(c).to_numpy() for c in ("vec_id", "block", "at", "copies"))
     x = np.stack(group.column("unit").to_numpy())
     keys = np.stack(group.column("keys").to_numpy())
     low, high = np.flatnonzero(block == block.min()), np.flatnonzero(block == group.column("other")[0].as_py())
@@ -76,9 +80,9 @@ def _compared(group: pa.Table) -> pa.Table:
         close &= keys[low, t][:, None] != keys[high, t][None, :]
     close &= ids[low][:, None] != ids[high][None, :]
     links = np.zeros(len(ids), np.int64)
-    links[low] += close.sum(axis=1)
+    links[low] += close @ copies[high]
     if len(high) and len(low) and high[0] != low[0]:
-        links[high] += close.sum(axis=0)
+        links[high] += copies[low] @ close
     root, a, b = ids.copy(), *np.nonzero(close)
     a, b = low[a], high[b]
     while len(a):
@@ -101,7 +105,10 @@ def similar_vectors(embeddings: DataFrame) -> DataFrame:
     not with each other; rows that repeat an id are one vector.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    hashed = stored(rows.dropDuplicates(["vec_id"]).mapInArrow(_hashed, "vec_id long, unit array<double>, keys array<long>"), "vectors")
+    hashed = stored(rows.dropDuplicates(["vec_id"]).mapInArrow(_hashed, "vec_id long, unit array<double>, keys array<long>, same binary"), "vectors")
+    firsts = stored(hashed.groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
+    members_of = hashed.select("vec_id", "same").join(firsts, "same").drop("same")
+    hashed = hashed.drop("same").join(firsts.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")
     keyed = hashed.select("vec_id", F.posexplode("keys").alias("at", "bucket"))
     sizes = keyed.groupBy("at", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
@@ -113,8 +120,10 @@ def similar_vectors(embeddings: DataFrame) -> DataFrame:
     found = members.groupBy("at", "bucket", "first", "other").applyInArrow(_compared, "vec_id long, links long, root long")
     found = stored(found, "vector-links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    linked = counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    linked = counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").withColumnRenamed("vec_id", "first_id")
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    linked = members_of.join(linked, "first_id", "left").select("vec_id", links.alias("n_links"), F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
