@@ -63,9 +63,9 @@ def replace_months(df: DataFrame, root: str, months: Iterable[tuple[int, int]] =
     them; such a month is cleared. Returns the number of rows written.
     """
     months = sorted(set(months))
-    counts = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"rows_{y}_{m}") for y, m in months]
+    seen = F.bitmap_construct_agg(F.bitmap_bit_position(F.col("year") * 12 + F.col("month"))).alias("months")
     obs = Observation("replace_months")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *counts)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), seen)
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -73,7 +73,8 @@ def replace_months(df: DataFrame, root: str, months: Iterable[tuple[int, int]] =
         .parquet(root)
     )
     written = obs.get
-    empty = [(y, m) for y, m in months if not written[f"rows_{y}_{m}"]]
+    bits = [y * 12 + m - 1 for y, m in months]  # bits are counted from 1 on
+    empty = [ym for ym, bit in zip(months, bits) if not written["months"][bit // 8] >> bit % 8 & 1]
     if empty:
         clear_months(df.sparkSession, root, empty, df)
     return int(written["rows"])
