@@ -13,6 +13,7 @@ from tripflow.operators.loading import cleaned_drops
 from tripflow.plans import landing, marts, runs
 from tripflow.schema import PUBLISHER_COLUMNS, PUBLISHER_SCHEMA, ZONE_SCHEMA
 from tripflow.session import new_run_dir
+from tripflow.sources.storage import replace_months
 from tripflow.sources.tables import TripSources, conform, drop_row_counts
 
 NAN = float("nan")
@@ -143,3 +144,18 @@ def test_publishing_again_moves_the_names(spark):
         assert sorted(r.fare_amount for r in spark.newSession().table("moving_trips.stg_yellow_trips").collect()) == fares
         reports = marts.publish_reports(spark.newSession(), f"{wh.root}/reports", "moving_trips")
         assert {r.report: r.control_total for r in reports.collect()}["report_trips_per_month"] == len(fares)
+
+
+def test_only_damaged_months_are_reloaded(spark):
+    trips = {ym: [trip(i, month=m) for i in (0, 1, 1)] for m, ym in enumerate(["2024-01", "2024-02", "2024-03", "2024-04"], 1)}
+    src = sources(spark, {m: (ym, rows) for m, (ym, rows) in enumerate(trips.items(), 1)} | {9: ("2024-05", [])})
+    wh = runs.Warehouse(new_run_dir(spark, "damaged"))
+    rows = cleaned_drops(src, src.trip_drops)
+    broken = rows.where("month = 2").union(rows.where("month = 2")).union(rows.where("month = 3").distinct()).union(rows.where("month = 4"))
+    replace_months(broken, wh.loaded)
+    sound = {r.f for r in runs.read_loaded(spark, wh).where("month = 4").select(F.col("_metadata.file_path").alias("f")).collect()}
+    got = [tuple(r) for r in landing.repair_trip_table(spark, src, wh).orderBy("data_month").collect()]
+    assert got == [("2024-01", 0, 3, 0, True, 3), ("2024-02", 6, 0, 3, True, 3), ("2024-03", 2, 1, 0, True, 3), ("2024-04", 3, 0, 0, False, 3)]
+    assert {r.f for r in runs.read_loaded(spark, wh).where("month = 4").select(F.col("_metadata.file_path").alias("f")).collect()} == sound
+    again = landing.repair_trip_table(spark, src, wh).collect()
+    assert not any(r.reloaded for r in again) and {r.rows_found for r in again} == {3}

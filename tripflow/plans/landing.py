@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import parse_month, round2
 from tripflow.operators import quality
 from tripflow.operators.cleaning import clean_month, is_kept, with_partition_columns
+from tripflow.operators.loading import cleaned_drops
 from tripflow.plans import runs
 from tripflow.schema import LOADED_COLUMNS, LOADED_SCHEMA, PARTITION_COLUMNS, REQUIRED_COLUMNS
 from tripflow.sources.storage import clear_months, month_dir, read_drop_file, read_table, replace_months
-from tripflow.sources.tables import TripSources, conform, drop_row_counts
+from tripflow.sources.tables import TripSources, conform, drop_row_counts, latest_drops
 
 log = logging.getLogger(__name__)
 
@@ -159,3 +160,47 @@ def restore_trip_table(spark: SparkSession, partitions_root: str, wh: runs.Wareh
     for r in sizes.orderBy(*PARTITION_COLUMNS).collect():
         log.info("restored %d-%02d: %d rows in %d files", r["year"], r["month"], r["rows"], r["files"])
     return restored
+
+
+def compare_with_drops(src: TripSources, found: DataFrame) -> DataFrame:
+    """Per month of pickup: rows of ``found``, rows that it lacks and rows that it has too many against the latest drops.
+
+    Every copy of a repeated row counts. Rows compare on all columns, NULL with
+    NULL and NaN with NaN. Equal rows are summed before they are sent.
+    """
+    columns = [*LOADED_COLUMNS, *PARTITION_COLUMNS]
+    both = found.select(*columns, F.lit(1).alias("held"), F.lit(0).alias("due")).unionByName(
+        cleaned_drops(src, latest_drops(src)).select(*columns, F.lit(0).alias("held"), F.lit(1).alias("due"))
+    )
+    rows = both.groupBy(*columns).agg(F.sum("held").alias("held"), F.sum("due").alias("due"))
+    return rows.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("held").alias("rows_found"),
+        F.sum(F.greatest(F.col("due") - F.col("held"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("held") - F.col("due"), F.lit(0))).alias("surplus_rows"),
+    )
+
+
+def repair_trip_table(spark: SparkSession, src: TripSources, wh: runs.Warehouse) -> DataFrame:
+    """Find months of the stored trip table that differ from their latest drops, and reload only those.
+
+    A damaged month is replaced as a whole; the files of the others stay as they
+    are. Returns one row for each month that has a drop with rows.
+    """
+    drops = latest_drops(src).join(drop_row_counts(src), "drop_id").orderBy("data_month").collect()  # one row for each month
+    before = {(r["year"], r["month"]): r for r in compare_with_drops(src, runs.read_loaded(spark, wh)).collect()}
+    state = {r["data_month"]: before.get(parse_month(r["data_month"])) for r in drops}
+    damaged = [r for r in drops if (s := state[r["data_month"]]) and (s["missing_rows"] or s["surplus_rows"])]
+    batch: list[Row] = []
+    for r in damaged:
+        batch.append(r)
+        if r is damaged[-1] or sum(b["raw_rows"] for b in batch) >= runs.BATCH_ROWS:
+            runs.load_batch(spark, src, wh, batch)
+            batch = []
+    table = runs.read_loaded(spark, wh).groupBy(*PARTITION_COLUMNS).count()
+    after = {(r["year"], r["month"]): r["count"] for r in table.collect()}
+    report = []
+    for r in drops:
+        s = state[r["data_month"]]
+        found = (s["rows_found"], s["missing_rows"], s["surplus_rows"]) if s else (0, 0, 0)
+        report.append((r["data_month"], *found, r in damaged, after.get(parse_month(r["data_month"]), 0)))
+    return spark.createDataFrame(report, "data_month string, rows_found long, missing_rows long, surplus_rows long, reloaded boolean, rows_after long")
