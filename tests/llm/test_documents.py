@@ -8,12 +8,15 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tripflow.llm import bpe, class_lm, decontamination, minhash_dedup, pii, substring_dedup, toxicity
+from tripflow.sources.storage import stored
 
 WORDS = [f"{a}{b}" for a in ("ba", "ko", "ti", "ré", "zu", "mal") for b in ("no", "ra", "si", "ße", "tun", "x")]
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, text_id string, node string, spans string"
@@ -172,6 +175,59 @@ def test_probabilities_of_single_words(spark):
         assert r.base_score == pytest.approx(want) and r.train_tokens == len(known)
 
 
+def test_class_scores_equal_a_plain_count(spark, monkeypatch):
+    """Scores counted step by step from the classes that the words were given."""
+    tables = {}
+    monkeypatch.setattr(class_lm, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    texts = [(i, " ".join(random.Random(i).choices(WORDS[i % 2 :: 2], k=30))) for i in range(60)] + [(900, None), (901, "unseen words")]
+    got = class_lm.score_documents(frame(spark, texts)).collect()
+    words = {r.word: r for r in tables["word-classes"].collect()}
+    tokens = {i: [words[w] for w in class_lm.tokens(pa.array([t], pa.string()))[1].tolist()] for i, t in texts}
+    learnt = [tokens[r.doc_id] for r in got if not r.held_out]
+    for w in words.values():
+        assert w.n == sum(t.count(w) for t in learnt)
+    steps = Counter((a["class"], b["class"]) for t in learnt for a, b in zip([t[-1], *t], t))
+    starts, ends, total = Counter(), Counter(), sum(steps.values())
+    for (a, b), n in steps.items():
+        starts[a] += n
+        ends[b] += n
+    mass = Counter()
+    for w in words.values():
+        mass[w["class"]] += w.n + (w.n > 0)
+    for r in got:
+        want = 0
+        for a, b in zip([tokens[r.doc_id][-1], *tokens[r.doc_id]], tokens[r.doc_id]):
+            share = (ends[b["class"]] + 1) / (total + class_lm.CLASSES)
+            want += np.log10((steps[a["class"], b["class"]] + 10 * share) / (starts[a["class"]] + 10))
+            want += np.log10((b.n + 1) / (mass[b["class"]] + 1))
+        assert r.score == pytest.approx(want)
+
+
+def test_exchange_parts_words_by_their_neighbours(spark):
+    """Words start in one class; those that follow different neighbours end in different ones."""
+    c = class_lm.CONTEXTS
+    rows = [(w, 0, 100, [100 * c + w % 2, 100 * c + class_lm.CLASSES + w % 2]) for w in range(40)]
+    words = spark.createDataFrame(rows, "word long, ending short, n long, contexts array<long>")
+    first = np.zeros((c, class_lm.CLASSES))
+    first[[0, class_lm.CLASSES], 0] = 2100
+    first[[1, class_lm.CLASSES + 1], 0] = 1900
+    first[[0, class_lm.CLASSES], 1] = 100
+    steps = class_lm.exchange_all_words(words, first)
+    found = words.mapInArrow(class_lm._with_class(steps, np.zeros(class_lm.UNITS, int)), "word long, n long, class byte").collect()
+    assert len({r["class"] for r in found if r.word % 2}) == 1 and len({r["class"] for r in found}) == 2
+
+
+def test_rows_of_one_word_are_added_over_batches():
+    """Made-up rows sorted by word, cut inside a word."""
+    c = class_lm.CONTEXTS
+    batch = lambda w, n, lists: pa.record_batch([pa.array(w), pa.array([0] * len(w), pa.int16()), pa.array(n), pa.array(lists, pa.list_(pa.int64()))], names=class_lm._WORD)
+    got = list(class_lm._add_up([batch([1, 2], [1, 1], [[c], [c + 5]]), batch([2, 2], [0, 3], [[], [3 * c + 5, c + 7]])]))
+    assert pa.Table.from_batches(got).select(["word", "n", "contexts"]).to_pylist() == [
+        {"word": 1, "n": 1, "contexts": [c]},
+        {"word": 2, "n": 4, "contexts": [4 * c + 5, c + 7]},
+    ]
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     texts = [(i, prose(i, 60)) for i in range(30)]
     frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
