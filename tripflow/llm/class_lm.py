@@ -31,7 +31,7 @@ CLASSES = 48
 #: A word's neighbours: classes before it, then classes after it.
 CONTEXTS = 2 * CLASSES
 #: Rounds in which all words may move end when fewer than this share of steps changes, or after so many.
-FEW_MOVES, ROUNDS = 0.005, 12
+FEW_MOVES, ROUNDS = 0.01, 12
 #: Words with a place of their own in the first table, and places for the endings of all others.
 OWN_WORDS, ENDINGS = 768, 256
 ENDING_BYTES = 3
@@ -219,7 +219,9 @@ def _moved(steps: np.ndarray) -> Callable:
         total = np.zeros((CONTEXTS, CLASSES))
         for batch in batches:
             contexts = _contexts(batch)
-            total += contexts.T @ np.eye(CLASSES)[best_classes(contexts, steps)]
+            kind, words = best_classes(contexts, steps), batch.column("words").to_numpy()
+            row, context, n = _unpacked(batch.column("contexts"))
+            total += np.bincount(context * CLASSES + kind[row], n * words[row], total.size).reshape(total.shape)
         step = np.flatnonzero(total)
         yield pa.record_batch([pa.array(step.astype(np.int32)), pa.array(total.ravel()[step].astype(np.int64))], names=["step", "n"])
 
@@ -235,9 +237,13 @@ def _table(counts: DataFrame, rows: int, columns: int) -> np.ndarray:
 
 
 def exchange_all_words(words: DataFrame, steps: np.ndarray) -> np.ndarray:
-    """The table of class steps when hardly any word gains by moving; ``steps`` is the first one."""
+    """The table of class steps when hardly any word gains by moving; ``steps`` is the first one.
+
+    Words with the same neighbours move alike. Most words are rare, so they share few such lists.
+    """
+    alike = stored(words.groupBy("contexts").agg(F.count("*").alias("words")), "neighbours")
     for _ in range(ROUNDS):
-        old, steps = steps, _table(words.select("contexts").mapInArrow(_moved(steps), "step int, n long"), CONTEXTS, CLASSES)
+        old, steps = steps, _table(alike.mapInArrow(_moved(steps), "step int, n long"), CONTEXTS, CLASSES)
         if np.abs(steps - old).sum() <= FEW_MOVES * steps.sum():
             break
     return steps
