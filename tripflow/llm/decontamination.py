@@ -128,7 +128,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     document row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any window),
     ``items`` (ids of the items hit, as sorted strings) and ``text_id`` (a hash of the text). Null and empty texts
     have no words; items without words or id are never listed, and with an empty
-    benchmark nothing is hit. Equal texts are looked up once.
+    benchmark nothing is hit. Equal texts get equal results.
     """
     items = benchmark.select("item_id", F.col("text").cast("string"))
     kind = items.schema["item_id"].dataType.simpleString()
