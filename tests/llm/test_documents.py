@@ -102,6 +102,21 @@ def test_repeated_passages_against_a_plain_version(spark):
         assert bytes(r.kept) == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_long_repeats_travel_in_few_rows():
+    text = prose(63, 3000)
+    (found,) = substring_dedup._first_buckets([pa.record_batch([pa.array([1]), pa.array([text])], names=["doc_id", "text"])])
+    lists = [pa.array([found.column("bucket").to_pylist()]), pa.array([[]], pa.list_(pa.int64()))]
+    rows = pa.record_batch([pa.array([1]), pa.array([text]), *lists], names=["doc_id", "text", "shared", "common"])
+    assert 0 < sum(b.num_rows for b in substring_dedup._open_stretches([rows])) < len(text.encode()) / 8
+
+
+def test_common_strings_lose_no_repeat(spark, monkeypatch):
+    texts = frame(spark, [*ODD, *[(40 + i, f"{prose(64 + i, 30)} {prose(60, 20)} {prose(80 + i, 30)}") for i in range(6)]])
+    want = sorted(tuple(r) for r in substring_dedup.remove_repeats(texts).collect())
+    monkeypatch.setattr(substring_dedup, "COMMON", 2)
+    assert sorted(tuple(r) for r in substring_dedup.remove_repeats(texts).collect()) == want
+
+
 def test_toxicity_learns_pairs_of_terms():
     """Two terms are toxic only together, which no sum of single weights can tell."""
     rng = np.random.default_rng(0)

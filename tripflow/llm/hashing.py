@@ -40,8 +40,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts one after another, and the offset of each text; a null text is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The UTF-8 bytes of all texts or byte strings one after another, and the offset of each; null is empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset) if len(column) else np.zeros(1, np.int64)
     if offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), offsets - offsets[0]
