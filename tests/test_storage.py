@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import data_root
+from tripflow import jobs
 from tripflow.operators import loading, models, quality
 from tripflow.plans import runs
 from tripflow.schema import LOADED_COLUMNS
@@ -182,6 +183,18 @@ def test_missing_input_fails_before_any_write(spark, src):
     assert not os.path.exists(wh.processed)
 
 
+def test_newest_month_is_one_that_can_be_cleaned(spark, src):
+    """The drops are made up: the last one, and the last one of 2024-03, came without rows."""
+    day = dt.datetime(2025, 1, 1)
+    drops = [(1, "2024-02"), (2, "2024-03"), (3, "2024-03"), (4, "2024-04")]
+    listed = spark.createDataFrame([(i, ym, day + dt.timedelta(days=i)) for i, ym in drops], "drop_id long, data_month string, landed_at timestamp_ntz")
+    current, legacy = (spark.createDataFrame([(i,)], "drop_id long") for i in (1, 2))
+    made_up = type(src)(current, legacy, src.taxi_zones, listed)
+    assert jobs.newest_drop_month(made_up) == "2024-02"
+    with pytest.raises(runs.DropError):
+        jobs.newest_drop_month(type(src)(current.limit(0), legacy.limit(0), src.taxi_zones, listed))
+
+
 def test_backfill_resumes_and_matches_one_pass(spark, src):
     wh = _wh()
     partial = runs.backfill(spark, src, wh, max_drops=10)

@@ -514,12 +514,13 @@ QUARANTINE_SCHEMA = T.StructType(
 
 # Reference SQL (DuckDB) over the model CTEs of
 # ``tripflow.operators.loading.TRIP_MODEL_CTES_SQL``: the cleaned rows of the
-# month of the most recently landed drop, taken from that month's latest drop.
+# most recently landed drop that is its month's latest and has rows.
 NEWEST_MONTH_CLEANED_SQL = f"""
 SELECT {", ".join(LOADED_COLUMNS)} FROM cleaned
 WHERE drop_id = (
-  SELECT drop_id FROM drops
-  WHERE data_month = (SELECT data_month FROM drops ORDER BY landed_at DESC, drop_id DESC LIMIT 1)
+  SELECT drop_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY data_month ORDER BY landed_at DESC, drop_id DESC) AS age FROM drops
+  ) WHERE age = 1 AND drop_id IN (SELECT drop_id FROM drop_counts)
   ORDER BY landed_at DESC, drop_id DESC LIMIT 1
 )
 """
