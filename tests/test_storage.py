@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,6 +196,15 @@ def test_newest_month_is_one_that_can_be_cleaned(spark, src):
         jobs.newest_drop_month(type(src)(current.limit(0), legacy.limit(0), src.taxi_zones, listed))
 
 
+def test_no_task_writes_more_than_its_share_of_a_month(spark, monkeypatch):
+    """Twelve made-up months of a thousand rows each."""
+    monkeypatch.setattr(runs, "ROWS_PER_FILE", 500)
+    trips = spark.range(12_000).select(F.lit(2024).alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"))
+    batch = [Row(data_month=f"2024-{m:02d}", raw_rows=1000) for m in range(1, 13)]
+    tasks = runs._month_files(trips, batch).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("month").alias("months")).collect()
+    assert len(tasks) == 24 and all(t["n"] < 650 and t["months"] == 1 for t in tasks)
+
+
 def test_backfill_resumes_and_matches_one_pass(spark, src):
     wh = _wh()
     partial = runs.backfill(spark, src, wh, max_drops=10)

@@ -280,22 +280,24 @@ def record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str
 #: Raw rows per commit. A stop costs at most these and one more drop, and each commit scans the raw tables once.
 BATCH_ROWS = 50_000_000
 
-# Rows per output file when a batch of months is written; about 100 MB of Parquet.
-ROWS_PER_FILE = 2_000_000
+# Rows per task and output file when a batch of months is written.
+ROWS_PER_FILE = 500_000
 
 
 def _month_files(df: DataFrame, batch: list[Row]) -> DataFrame:
-    """Spread each month over ``ceil(rows / ROWS_PER_FILE)`` tasks before a partitioned write.
+    """Spread each month over ``ceil(rows / ROWS_PER_FILE)`` tasks of its own before a partitioned write.
 
     Without this, every task writes a small file into every month it meets;
     with a single task per month, a large month would land on one executor.
-    The raw row counts of the drop plan bound the cleaned rows, so no extra
-    pass is needed.
+    Tasks are numbered, as hashed months would meet in some tasks and leave
+    others idle. The raw row counts of the drop plan bound the cleaned rows, so
+    no extra pass is needed.
     """
+    months = sorted({y * 12 + m for y, m in (parse_month(r["data_month"]) for r in batch)})
     largest = max((r["raw_rows"] for r in batch), default=0)
     spread = max(1, -(-largest // ROWS_PER_FILE))
-    salt = F.floor(F.rand(seed=1) * spread)
-    return df.repartition(len(batch) * spread, "year", "month", salt)
+    place = F.array_position(F.lit(months), F.col("year") * 12 + F.col("month")) - 1
+    return df.repartitionById(len(months) * spread, (place * spread + F.floor(F.rand(seed=1) * spread)).cast("int"))
 
 
 def only_drops(src: TripSources, ids: list[int]) -> TripSources:
