@@ -143,6 +143,14 @@ def test_sampled_revenue_scales_the_sample(fct):
     assert again == {r["pu_borough"]: r["sampled_rows"] for r in rows}
 
 
+def test_training_rows_are_spread_whatever_the_files(spark, monkeypatch):
+    monkeypatch.setattr(ml, "ROWS_PER_TASK", 100)
+    rows = ml.spread_rows(spark.range(5000, numPartitions=1), 5000)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000
+    assert max(sizes) <= 110
+
+
 @pytest.mark.parametrize(
     "spec,limit", [(ml.FARE_MODEL, 0.5), (ml.TIP_MODEL, 0.9), (ml.DURATION_MODEL, 0.7)], ids=["fare", "tip", "duration"]
 )
