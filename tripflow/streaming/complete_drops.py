@@ -75,13 +75,7 @@ class CompleteDropsSink:
         return with_partition_columns(cleaned).select(LOADED.names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Not cached: all steps but the one that stores the rows read a column or two, and cached rows take many times their files' size.
         spark = batch.sparkSession
         notes = [r for r in self._read(spark, "notes", NOTES).collect() if r["drop_id"] is not None or r["batch"] == batch_id]
         if not any(r["batch"] == batch_id for r in notes):
