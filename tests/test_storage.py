@@ -218,6 +218,17 @@ def test_backfill_resumes_and_matches_one_pass(spark, src):
     assert _rows(runs.read_loaded(spark, wh)) == _rows(loading.loaded_trips(src))
 
 
+def test_drops_that_commit_alone_are_cleaned_together(spark, src, monkeypatch):
+    cleaned, reloaded = [], []
+    clean, reload = runs.clean_batch, runs.reload_batch
+    monkeypatch.setattr(runs, "clean_batch", lambda s, wh, batch: cleaned.append(len(batch)) or clean(s, wh, batch))
+    monkeypatch.setattr(runs, "reload_batch", lambda s, wh, batch: reloaded.append(len(batch)) or reload(s, wh, batch))
+    wh = _wh()
+    runs.backfill(spark, src, wh, batch_size=1, max_drops=4)
+    assert (cleaned, reloaded) == ([4], [1] * 4)
+    assert runs.read_loaded(spark, wh).select("year", "month").distinct().count() == 4
+
+
 def test_incremental_ingest_moves_the_mark(spark, src):
     wh = _wh()
     landed = [r["landed_at"] for r in src.trip_drops.orderBy("landed_at").select("landed_at").collect()]

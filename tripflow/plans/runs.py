@@ -277,7 +277,7 @@ def record(spark: SparkSession, wh: Warehouse, entries: list[tuple[Row, str, str
         spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(wh.progress)
 
 
-#: Raw rows per commit. A stop costs at most these and one more drop, and each commit scans the raw tables once.
+#: Raw rows cleaned at once, and per commit unless told otherwise. A stop costs at most these and one more drop, and each cleaning scans the raw tables once.
 BATCH_ROWS = 50_000_000
 
 # Rows per task and output file when a batch of months is written.
@@ -306,17 +306,37 @@ def only_drops(src: TripSources, ids: list[int]) -> TripSources:
     return replace(src, yellow_raw=src.yellow_raw.where(own), yellow_raw_legacy=src.yellow_raw_legacy.where(own), trip_drops=src.trip_drops.where(own))
 
 
-def load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
-    """Clean a batch of drops into processed partitions, then reload those months."""
+def clean_batch(src: TripSources, wh: Warehouse, batch: list[Row]) -> None:
+    """Clean a batch of drops into processed partitions, in one pass over the raw tables."""
     own = only_drops(src, [r["drop_id"] for r in batch])
     cleaned = cleaned_drops(own, own.trip_drops)
+    replace_months(_month_files(cleaned, batch), wh.processed, {parse_month(r["data_month"]) for r in batch})
+
+
+def reload_batch(spark: SparkSession, wh: Warehouse, batch: list[Row]) -> int:
+    """Replace the months of a cleaned batch in the loaded table with their processed partitions."""
     months = sorted({parse_month(r["data_month"]) for r in batch})
-    replace_months(_month_files(cleaned, batch), wh.processed, months)
     dirs = [month_dir(wh.processed, y, m) for y, m in months]
     processed = spark.read.option("basePath", wh.processed).option("pathGlobFilter", "*.parquet").parquet(*dirs)
     return replace_months(processed.select(*LOADED_COLUMNS, *PARTITION_COLUMNS), wh.loaded, months)
 
 
+def load_batch(spark: SparkSession, src: TripSources, wh: Warehouse, batch: list[Row]) -> int:
+    """Clean a batch of drops into processed partitions, then reload those months."""
+    clean_batch(src, wh, batch)
+    return reload_batch(spark, wh, batch)
+
+
+def _cleaned_together(batch: list[Row], later: list[Row]) -> list[Row]:
+    """The drops of a batch and those that follow it, of other months, up to ``BATCH_ROWS`` raw rows."""
+    together = list(batch)
+    for r in later:
+        if sum(b["raw_rows"] for b in together) >= BATCH_ROWS or r["data_month"] in {b["data_month"] for b in together}:
+            break
+        together.append(r)
+    return together
+
+
 def load_drops(
     spark: SparkSession,
     src: TripSources,
@@ -330,7 +350,11 @@ def load_drops(
     landed drop of its month needs no write, and is recorded together with that
     drop. The rest are cleaned and reloaded in batches of ``batch_size`` drops
     or, when None, of as many as make up ``BATCH_ROWS`` raw rows, one commit per batch.
+    Small batches are cleaned together up to that many rows, as every cleaning
+    reads the raw tables; the loaded table still changes batch by batch.
     """
+    due = [r for r in plan if r["raw_rows"] > 0 and not r["superseded"]]
+    cleaned: set[int] = set()
     outcomes: list[tuple[Row, str, str | None]] = []
     pending: list[tuple[Row, str, str | None]] = []
     batch: list[Row] = []
@@ -338,7 +362,11 @@ def load_drops(
 
     def commit() -> None:
         if batch:
-            load_batch(spark, src, wh, batch)
+            if not cleaned.issuperset(r["drop_id"] for r in batch):
+                together = _cleaned_together(batch, due[due.index(batch[-1]) + 1 :])
+                clean_batch(src, wh, together)
+                cleaned.update(r["drop_id"] for r in together)
+            reload_batch(spark, wh, batch)
         record(spark, wh, pending)
         outcomes.extend(pending)
         pending.clear()
