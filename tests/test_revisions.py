@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripflow.operators import models, revisions
+from tripflow.operators import audits, models, revisions
 from tripflow.operators.loading import cleaned_drops
 from tripflow.plans import landing, marts, runs
 from tripflow.schema import PUBLISHER_COLUMNS, PUBLISHER_SCHEMA, ZONE_SCHEMA
@@ -159,3 +159,19 @@ def test_only_damaged_months_are_reloaded(spark):
     assert {r.f for r in runs.read_loaded(spark, wh).where("month = 4").select(F.col("_metadata.file_path").alias("f")).collect()} == sound
     again = landing.repair_trip_table(spark, src, wh).collect()
     assert not any(r.reloaded for r in again) and {r.rows_found for r in again} == {3}
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    """Made-up records of one drop, all from one file: 5,000 differ, and 100 of them come twice."""
+    monkeypatch.setattr(audits, "ROWS_PER_TASK", 500)
+    own = {"VendorID": F.lit(1), "tpep_pickup_datetime": F.lit(dt.datetime(2024, 1, 1)), "PULocationID": F.col("id") % 5000}
+    columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PUBLISHER_SCHEMA]
+    made = spark.range(5100).select(F.lit(7).cast("long").alias("drop_id"), F.lit("2024-01").alias("data_month"), *columns)
+    raw = spark.createDataFrame(made.collect(), made.schema).coalesce(1)
+    tasks = [r["count"] for r in audits.spread_records(raw).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) == 11 and max(tasks) < 700
+    found = audits.duplicate_records(raw)
+    assert [tuple(r) for r in found.collect()] == [(7, "2024-01", 5100, 5000, 100, 100)]
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2  # the records, then one row of each task and drop

@@ -72,6 +72,18 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
     )
 
 
+# Raw rows per task while whole records are compared. A task keeps its distinct records in memory, and nearly all are distinct.
+ROWS_PER_TASK = 500_000
+
+# Columns that place a record. Those with decimals are left out, as grouping takes 0.0 and -0.0 for equal.
+PLACING_COLUMNS = ["drop_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "payment_type"]
+
+
+def spread_records(raw: DataFrame) -> DataFrame:
+    """``raw`` in tasks of about ``ROWS_PER_TASK`` rows, however large its files are, with all copies of a record in one task."""
+    return raw.repartition(max(1, -(-raw.count() // ROWS_PER_TASK)), *PLACING_COLUMNS)
+
+
 def record_counts(raw: DataFrame, extra: tuple[str, ...] = ("drop_id",)) -> DataFrame:
     """Copies of each distinct record (all 19 publisher columns plus ``extra``).
 
@@ -82,7 +94,7 @@ def record_counts(raw: DataFrame, extra: tuple[str, ...] = ("drop_id",)) -> Data
 
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Per drop with rows: raw rows, distinct records, repeated records and extra copies."""
-    recs = record_counts(raw, ("drop_id", "data_month"))
+    recs = record_counts(spread_records(raw), ("drop_id", "data_month"))
     out = recs.groupBy("drop_id", "data_month").agg(
         F.sum("copies").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_records"),
